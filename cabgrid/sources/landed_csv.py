@@ -121,22 +121,33 @@ def _field_for(column: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def _fails(raw: Column, kind: Column) -> Column:
+    """True when a non-empty text does not read as its column kind (kind given as a column)."""
+    ok = (
+        F.when(kind == F.lit(INT), typed_value(raw, INT).isNotNull())
+        .when(kind == F.lit(DOUBLE), typed_value(raw, DOUBLE).isNotNull())
+        .when(kind == F.lit(TIMESTAMP), typed_value(raw, TIMESTAMP).isNotNull())
+        .otherwise(F.lit(True))
+    )
+    return raw.isNotNull() & ~ok
+
+
 def parse_service_lines(files: DataFrame, service: str, version: str = "latest") -> DataFrame:
     """Every non-empty data line of a service's current files, typed, with a rejection reason.
 
     Columns: file_path, landed_at, line_no, line, reason (null when accepted), then the service's
-    columns typed (all null-safe: a rejected line's typed values are not meaningful).
+    columns typed (a rejected line's typed values are not meaningful).
+
+    The type check runs as one ``zip_with`` over the line's field texts and the column kinds, so
+    filters on ``reason`` stay a small expression instead of one branch per column.
     """
     own = service_files(files, service)
     columns = schemas.SERVICE_COLUMNS[service]
     heads = with_positions(file_headers(own, version), [name for name, _ in columns])
     lines = data_lines(own, heads)
-    raws = {name: _field_for(name) for name, _ in columns}
-    typed = {name: typed_value(raws[name], kind) for name, kind in columns}
-    bad = [raws[name].isNotNull() & typed[name].isNull() for name, kind in columns if kind != STRING]
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
+    raws = F.array(*[_field_for(name) for name, _ in columns])
+    kinds = F.array(*[F.lit(kind) for _, kind in columns])
+    any_bad = F.exists(F.zip_with(raws, kinds, _fails), lambda b: b)
     reason = (
         F.when(F.col("n_fields") != F.col("n_header"), F.lit(FIELD_COUNT))
         .when(any_bad, F.lit(BAD_VALUE))
@@ -148,7 +159,7 @@ def parse_service_lines(files: DataFrame, service: str, version: str = "latest")
         "line_no",
         "line",
         reason.alias("reason"),
-        *[typed[name].alias(name) for name, _ in columns],
+        *[typed_value(_field_for(name), kind).alias(name) for name, kind in columns],
     )
 
 
