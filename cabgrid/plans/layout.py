@@ -112,6 +112,15 @@ def build_partitioned(spark: SparkSession, data_dir: str, clustered: bool = Fals
     return name
 
 
+def build_monthly_clustered(spark: SparkSession, data_dir: str) -> str:
+    """Yellow trips partitioned by pickup month and sorted by VendorID then pickup date: fewer,
+    larger files than day folders when a day holds little data."""
+    name = table_name(data_dir, "yellow_by_month_vendor")
+    df = _yellow_by_date(spark, data_dir).withColumn("pickup_month", F.date_format("pickup_date", "yyyy-MM"))
+    save_partitioned(spark, df, name, ["pickup_month"], ["VendorID", "pickup_date"])
+    return name
+
+
 def trips_partitioned_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips as a table partitioned by pickup date; date filters prune partitions."""
     return spark.table(build_partitioned(spark, data_dir)).select(BRIEF)
@@ -196,7 +205,8 @@ def _files_scanned(spark: SparkSession, df: DataFrame, partition_pred: Column |
 def scan_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and files each layout's scan touches for two date-range queries, with wall time.
 
-    Layouts: plain (unpartitioned), partitioned by pickup date, partitioned and sorted by VendorID.
+    Layouts: plain (unpartitioned), partitioned by pickup date, partitioned and sorted by VendorID,
+    and partitioned by pickup month with files sorted by VendorID.
     Files touched are those surviving partition pruning (computed from the ``_metadata`` column);
     the plain table always touches every file.
     """
@@ -206,14 +216,20 @@ def scan_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "plain": (plain, None),
         "partitioned": (build_partitioned(spark, data_dir), "pickup_date"),
         "partitioned_clustered": (build_partitioned(spark, data_dir, clustered=True), "pickup_date"),
+        "monthly_clustered": (build_monthly_clustered(spark, data_dir), "pickup_month"),
     }
     rows = []
     for layout, (name, part) in layouts.items():
         table = spark.table(name)
         total_files, total_bytes = _files_scanned(spark, table, None)
         for query, (start, end, vendor) in SCAN_QUERIES.items():
-            pred = date_range(table, "tpep_pickup_datetime", start, end, part)
-            part_pred = F.col(part).between(F.lit(start).cast("date"), F.lit(end).cast("date")) if part else None
+            if part == "pickup_month":
+                pred = date_range(table, "tpep_pickup_datetime", start, end)
+                part_pred = F.col(part).between(start[:7], end[:7])
+                pred = pred & part_pred
+            else:
+                pred = date_range(table, "tpep_pickup_datetime", start, end, part)
+                part_pred = F.col(part).between(F.lit(start).cast("date"), F.lit(end).cast("date")) if part else None
             if vendor is None:
                 q = table.filter(pred).select("VendorID").distinct()
             else:
