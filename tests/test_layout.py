@@ -106,3 +106,12 @@ def test_filters_pushed_and_zones_broadcast(spark, sf0001):
     assert "ReadSchema: struct<hvfhs_license_num:string,pickup_datetime" in text
     joined = plan_text(trip_queries.zone_pair_labels(spark, sf0001))
     assert "BroadcastHashJoin" in joined and "SortMergeJoin" not in joined
+
+
+def test_sql_text_plans(spark, sf0001):
+    from cabgrid.plans import sql_text
+
+    joined = plan_text(sql_text.zone_join_implicit(spark, sf0001))
+    assert "BroadcastHashJoin" in joined and "Cartesian" not in joined and "BroadcastNestedLoopJoin" not in joined
+    anti = plan_text(sql_text.orphan_pickups_not_in(spark, sf0001))
+    assert "LeftAnti" in anti and "BroadcastHashJoin" in anti

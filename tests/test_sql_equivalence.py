@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabgrid.plans import fhv_queries, layout, models, raw_files, service_queries, trip_queries
+from cabgrid.plans import fhv_queries, layout, models, raw_files, service_queries, sql_text, trip_queries
 from tests.conftest import duck_over
 from tests.frames import assert_same
 
@@ -58,6 +58,9 @@ CASES = [
     (layout.fhvhv_parquet_rewrite, layout.FHVHV_PARQUET_REWRITE_SQL, False),
     (layout.external_trip_table, layout.EXTERNAL_TRIP_TABLE_SQL, False),
     (layout.partition_stats, layout.PARTITION_STATS_SQL, True),
+    (sql_text.zone_join_implicit, sql_text.ZONE_JOIN_IMPLICIT_SQL, False),
+    (sql_text.orphan_pickups_not_in, sql_text.ORPHAN_PICKUPS_NOT_IN_SQL, False),
+    (sql_text.trips_by_pickup_day, sql_text.TRIPS_BY_PICKUP_DAY_SQL, True),
 ]
 
 
