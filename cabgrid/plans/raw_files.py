@@ -77,7 +77,7 @@ def infer_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = landed_csv.data_lines(files, heads).filter(F.col("n_fields") == F.col("n_header"))
     cells = lines.select("file_path", F.posexplode("fields").alias("pos0", "value")).filter(F.col("value") != "")
     kinds = cells.groupBy("file_path", "pos0").agg(
-        F.bool_and(F.col("value").rlike(landed_csv.PLAIN_INT_TEXT) & F.col("value").try_cast("int").isNotNull()).alias("all_int"),
+        F.bool_and(F.col("value").rlike(landed_csv.PLAIN_INT_TEXT)).alias("all_int"),
         F.bool_and(F.col("value").rlike(landed_csv.DOUBLE_TEXT)).alias("all_double"),
         F.bool_and(landed_csv.strict_timestamp(F.col("value")).isNotNull()).alias("all_ts"),
     )

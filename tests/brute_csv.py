@@ -122,7 +122,7 @@ def infer(data_dir: str):
                 if f != "":
                     cols[i].append(f)
         for i, values in enumerate(cols):
-            if values and all(PLAIN_INT_RE.fullmatch(v) and -(2**31) <= int(v) < 2**31 for v in values):
+            if values and all(PLAIN_INT_RE.fullmatch(v) for v in values):
                 kind = "int"
             elif values and all(DOUBLE_RE.fullmatch(v) for v in values):
                 kind = "double"
