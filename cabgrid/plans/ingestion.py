@@ -1,8 +1,11 @@
 """Ingestion of landed monthly CSV files into typed Parquet trip tables.
 
-``ingest_service`` is the job: it parses the current version of every file of a service, writes
-the accepted rows under ``trips/service=/year=/month=`` (year and month of the file, replacing
-only the months it touches) and the rejected lines to a quarantine table, then returns the rows.
+``ingest_service`` is the job: it parses the current version of every file of a service once and
+writes every line under ``trips/service=/year=/month=/status=`` (year and month of the file):
+``status=accepted`` holds the typed trip rows, ``status=rejected`` the quarantined lines with
+their text and reason. One pass over the raw lines feeds both, and a rewrite of a month replaces
+its accepted and rejected rows together (dynamic partition overwrite touches only the months
+present in the write).
 """
 
 from __future__ import annotations
@@ -35,34 +38,56 @@ def trips_root(spark: SparkSession, data_dir: str) -> str:
     return lake_path(spark, data_dir, "trips")
 
 
-def quarantine_root(spark: SparkSession, data_dir: str) -> str:
-    return lake_path(spark, data_dir, "quarantine")
+ACCEPTED = "accepted"
+REJECTED = "rejected"
 
 
-def ingest_service(spark: SparkSession, files: DataFrame, service: str, trips_path: str, quarantine_path: str) -> None:
-    """Parse, then write accepted rows by service/year/month and rejected lines to quarantine."""
-    parsed = landed_csv.parse_service_lines(files, service)
-    accepted = _with_file_month(landed_csv.accepted_rows(parsed, service), service)
-    write_partitioned(accepted, trips_path, ["service", "year", "month"])
-    rejected = landed_csv.rejected_lines(parsed).withColumn("service", F.lit(service))
-    write_partitioned(rejected, quarantine_path, ["service"])
+def lake_rows(parsed: DataFrame, service: str) -> DataFrame:
+    """Parsed lines shaped for the lake table: typed columns, the line text only for rejected
+    lines, the reason, and the partition columns service, year, month, status."""
+    names = [name for name, _ in schemas.SERVICE_COLUMNS[service]]
+    rejected = F.col("reason").isNotNull()
+    return _with_file_month(
+        parsed.select(
+            *names,
+            "file_path",
+            "line_no",
+            F.when(rejected, F.col("line")).alias("line"),
+            "reason",
+            F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("status"),
+        ),
+        service,
+    )
+
+
+def ingest_service(spark: SparkSession, files: DataFrame, service: str, trips_path: str) -> None:
+    """Parse once; write accepted and rejected lines by service/year/month/status in one job."""
+    rows = lake_rows(landed_csv.parse_service_lines(files, service), service)
+    write_partitioned(rows, trips_path, ["service", "year", "month", "status"])
 
 
 def read_service(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
-    """One service's folder of the lake table, with its year and month partition columns."""
+    """One service's folder of the lake table, with its year, month and status partition columns."""
     return spark.read.option("basePath", trips_path).parquet(f"{trips_path}/service={service}")
 
 
 def read_trips_table(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
-    """Typed rows of one service from the lake table."""
+    """Typed accepted rows of one service from the lake table (status partition pruned)."""
     names = [name for name, _ in schemas.SERVICE_COLUMNS[service]]
-    return read_service(spark, trips_path, service).select(*names, "file_path", "line_no")
+    df = read_service(spark, trips_path, service).filter(F.col("status") == ACCEPTED)
+    return df.select(*names, "file_path", "line_no")
+
+
+def read_quarantine(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
+    """Rejected lines of one service with their reason."""
+    df = read_service(spark, trips_path, service).filter(F.col("status") == REJECTED)
+    return df.select("file_path", "line_no", "line", "reason")
 
 
 def _ingest(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     files = tables.trip_files(spark, data_dir)
     path = trips_root(spark, data_dir)
-    ingest_service(spark, files, service, path, quarantine_root(spark, data_dir))
+    ingest_service(spark, files, service, path)
     return read_trips_table(spark, path, service)
 
 
@@ -161,8 +186,8 @@ def backfill(
     span are never touched, and a rerun writes the same rows again.
     """
     parsed = landed_csv.parse_service_lines(service_files_in_span(files, service, start, end), service)
-    accepted = _with_file_month(landed_csv.accepted_rows(parsed, service), service).filter(_in_span(start, end))
-    write_partitioned(accepted, trips_path, ["service", "year", "month"])
+    rows = lake_rows(parsed, service).filter(_in_span(start, end))
+    write_partitioned(rows, trips_path, ["service", "year", "month", "status"])
 
 
 def service_files_in_span(files: DataFrame, service: str, start: str, end: str) -> DataFrame:
@@ -179,7 +204,7 @@ def monthly_backfill(
     """Backfill typed trips for a span of file months and return the span's rows."""
     path = trips_root(spark, data_dir)
     backfill(spark, tables.trip_files(spark, data_dir), service, start, end, path)
-    df = read_service(spark, path, service).filter(_in_span(start, end))
+    df = read_service(spark, path, service).filter(_in_span(start, end) & (F.col("status") == ACCEPTED))
     return df.select(
         "year",
         "month",
@@ -198,9 +223,9 @@ def run_month(spark: SparkSession, files: DataFrame, service: str, year: int, mo
     """One scheduled run: parse the month's current files and replace that month's folder only."""
     tag = f"{year:04d}-{month:02d}"
     parsed = landed_csv.parse_service_lines(service_files_in_span(files, service, tag, tag), service)
-    rows = landed_csv.accepted_rows(parsed, service)
+    rows = lake_rows(parsed, service).drop("service", "year", "month")
     folder = f"{trips_path}/service={service}/year={year}/month={month}"
-    rows.write.mode("overwrite").parquet(folder)
+    rows.write.mode("overwrite").partitionBy("status").parquet(folder)
 
 
 def scheduled_months(
@@ -226,6 +251,6 @@ def fhv_monthly_backfill(
     """Monthly catch-up load of the for-hire files into the lake by year and month."""
     path = trips_root(spark, data_dir)
     scheduled_months(spark, tables.trip_files(spark, data_dir), "fhv", start, end, path)
-    df = read_service(spark, path, "fhv").filter(_in_span(start, end))
+    df = read_service(spark, path, "fhv").filter(_in_span(start, end) & (F.col("status") == ACCEPTED))
     names = [name for name, _ in schemas.FHV_COLUMNS]
     return df.select("year", "month", "file_path", "line_no", *names)

@@ -73,9 +73,13 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
+# Bumped whenever the folder layout of the lake changes, so new code never reads old layouts.
+LAKE_LAYOUT = "v2"
+
+
 def lake_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Durable folder for one job's output over one input folder."""
-    return "/".join([shared_root(spark), "cabgrid-lake", dataset_tag(data_dir), *parts])
+    return "/".join([shared_root(spark), "cabgrid-lake", LAKE_LAYOUT, dataset_tag(data_dir), *parts])
 
 
 def ensure_database(spark: SparkSession) -> str:
