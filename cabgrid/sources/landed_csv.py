@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cabgrid import schemas
 from cabgrid.operators.dimension import checked_broadcast
-from cabgrid.schemas import DOUBLE, INT, STRING, TIMESTAMP
+from cabgrid.schemas import DOUBLE, INT, TIMESTAMP
 
 # Texts each kind accepts (checked before the cast, so casts never see unexpected shapes).
 INT_TEXT = r"^-?[0-9]+(\.0)?$"
