@@ -15,8 +15,9 @@ from cabgrid.functions.columns import zone_label
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def checked_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    max_rows = DIMENSION_BROADCAST_ROWS if max_rows is None else max_rows
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
 

@@ -110,15 +110,16 @@ def with_positions(headers: DataFrame, columns: list[str]) -> DataFrame:
 HEADER_BROADCAST_ROWS = 500_000
 
 
-def data_lines(files: DataFrame, headers: DataFrame, broadcast_rows: int = HEADER_BROADCAST_ROWS) -> DataFrame:
+def data_lines(files: DataFrame, headers: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Non-empty data lines (line_no > 1) of the chosen versions, with their header attached.
 
     The header side (one row per file) is broadcast when it has at most ``broadcast_rows`` rows,
     so the lines are never shuffled; beyond that it is a shuffle join, where adaptive execution
     splits the partition of a very large file.
     """
+    bound = HEADER_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
     lines = files.filter(F.col("line_no") > 1).withColumn("_text", clean_line("line")).filter(F.col("_text") != "")
-    joined = lines.join(checked_broadcast(headers, broadcast_rows), ["file_path", "landed_at"], "inner")
+    joined = lines.join(checked_broadcast(headers, bound), ["file_path", "landed_at"], "inner")
     fields = split_fields(F.col("_text"))
     return joined.withColumn("fields", fields).withColumn("n_fields", F.size(fields)).drop("_text")
 

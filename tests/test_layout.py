@@ -115,3 +115,26 @@ def test_sql_text_plans(spark, sf0001):
     assert "BroadcastHashJoin" in joined and "Cartesian" not in joined and "BroadcastNestedLoopJoin" not in joined
     anti = plan_text(sql_text.orphan_pickups_not_in(spark, sf0001))
     assert "LeftAnti" in anti and "BroadcastHashJoin" in anti
+
+
+def test_large_sides_are_not_broadcast(spark, sf0001, monkeypatch):
+    """Above the checked bound the joins are planned as shuffle joins, with the same rows."""
+    from cabgrid.operators import dimension
+    from cabgrid.plans import ingestion
+    from cabgrid.sources import landed_csv
+    from tests.frames import assert_same
+
+    small_zones = trip_queries.zone_pair_labels(spark, sf0001).toPandas()
+    small_lines = ingestion.rejected_trip_lines(spark, sf0001).toPandas()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        monkeypatch.setattr(dimension, "DIMENSION_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(landed_csv, "HEADER_BROADCAST_ROWS", 0)
+        big = trip_queries.zone_pair_labels(spark, sf0001)
+        assert "SortMergeJoin" in plan_text(big) and "BroadcastHashJoin" not in plan_text(big)
+        assert_same(big.toPandas(), small_zones)
+        assert_same(ingestion.rejected_trip_lines(spark, sf0001).toPandas(), small_lines)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
