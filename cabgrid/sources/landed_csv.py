@@ -42,9 +42,14 @@ def clean_line(line: str | Column = "line") -> Column:
     return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
 
 
+# A field (comma-free text between separators) wrapped in one pair of double quotes.
+QUOTED_FIELD = r'(^|,)"([^,]*)"(?=,|$)'
+
+
 def split_fields(text: Column) -> Column:
-    """Array of fields: comma split (trailing empty fields kept), one pair of quotes removed."""
-    return F.transform(F.split(text, ",", -1), lambda x: F.regexp_replace(x, '^"(.*)"$', "$1"))
+    """Array of fields: one pair of quotes removed from each field (one regex over the whole line,
+    no per-field lambda), then a comma split keeping trailing empty fields."""
+    return F.split(F.regexp_replace(text, QUOTED_FIELD, "$1$2"), ",", -1)
 
 
 def service_of(path: str | Column = "file_path") -> Column:

@@ -87,6 +87,8 @@ def test_line_rules(spark):
         (p, t1, 9, "b00987 ,2019-02-30 00:00:00,2019-01-01 00:10:00,,,,"),
         (p, t1, 10, "B1,2019-01-01 00:00:00,2019-01-01 00:10:00,1,2,,"),
         (p, t1, 11, "B1,2019-01-01 00:00:00,2019-01-01 00:10:00,1,2,,"),
+        (p, t1, 12, '"",2019-01-01 00:00:00,"2019-01-01 00:10:00",1,2,,"a"b"'),
+        (p, t1, 13, '"B2,2019-01-01 00:00:00,2019-01-01 00:10:00,1,2,,x"'),
         (q, t0, 1, swapped), (q, t0, 2, "2019-01-05 10:00:00,B7,2019-01-05 10:30:00,3,4,1,"),
     ]
     parsed = landed_csv.parse_service_lines(_landed(spark, rows), "fhv").orderBy("file_path", "line_no").collect()
@@ -99,11 +101,18 @@ def test_line_rules(spark):
     assert by[(p, 5)].reason == "field_count" and by[(p, 6)].reason == "field_count"
     assert by[(p, 9)].reason == "bad_value"
     assert by[(p, 10)].reason is None and by[(p, 11)].reason is None
+    assert by[(p, 12)].dispatching_base_num is None and by[(p, 12)].Affiliated_base_number == 'a"b'
+    assert by[(p, 12)].dropoff_datetime == dt.datetime(2019, 1, 1, 0, 10)
+    assert by[(p, 13)].dispatching_base_num == '"B2' and by[(p, 13)].Affiliated_base_number == 'x"'
     assert by[(q, 2)].reason is None and by[(q, 2)].dispatching_base_num == "B7"
     assert by[(q, 2)].pickup_datetime == dt.datetime(2019, 1, 5, 10, 0, 0)
     # The earliest version is chosen when asked (load-once jobs).
     first = landed_csv.parse_service_lines(_landed(spark, rows), "fhv", version="earliest")
     assert sorted((r.file_path, r.line_no) for r in first.collect()) == [(p, 2), (q, 2)]
+    # The plain-Python statement of the quote rule agrees.
+    from tests import brute_csv
+
+    assert brute_csv.split('"",x,"a"b","c') == ["", "x", 'a"b', '"c']
 
 
 def test_parquet_names(spark):
