@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cabgrid import schemas
 from cabgrid.operators.dimension import checked_broadcast
-from cabgrid.schemas import DOUBLE, INT, TIMESTAMP
+from cabgrid.schemas import DOUBLE, INT, STRING, TIMESTAMP
 
 # Texts each kind accepts (checked before the cast, so casts never see unexpected shapes).
 INT_TEXT = r"^-?[0-9]+(\.0)?$"
@@ -33,6 +33,19 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # Stricter int used when inferring a type for review (no '.0' allowance).
 PLAIN_INT_TEXT = r"^-?[0-9]+$"
 
+# Field shapes that are certain to convert (an empty field is allowed): ints of at most nine
+# digits, plain decimals, and timestamps whose day exists in every year (29 February excluded).
+# A line whose fields all match needs no per-field conversion check; other lines get the exact one.
+SAFE_FIELD = {
+    INT: r"(-?[0-9]{1,9}(\.0)?)?",
+    DOUBLE: r"(-?([0-9]+(\.[0-9]*)?|\.[0-9]+))?",
+    TIMESTAMP: (
+        r"([0-9]{4}-((0[1-9]|1[0-2])-(0[1-9]|1[0-9]|2[0-8])|(0[13-9]|1[0-2])-(29|30)|(0[13578]|1[02])-31)"
+        r" ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
+    ),
+    STRING: r"[^,]*",
+}
+
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
 
@@ -76,6 +89,17 @@ def typed_value(raw: Column, kind: str) -> Column:
     return raw
 
 
+def cast_value(raw: Column, kind: str) -> Column:
+    """``raw`` converted to ``kind`` for a text already known to have the kind's shape."""
+    if kind == INT:
+        return F.regexp_replace(raw, r"\.0$", "").try_cast("int")
+    if kind == DOUBLE:
+        return raw.try_cast("double")
+    if kind == TIMESTAMP:
+        return raw.try_cast("timestamp_ntz")
+    return raw
+
+
 def strict_timestamp(raw: Column) -> Column:
     """Timestamp of a 'YYYY-MM-DD HH:MM:SS' text with a real date and time, else null."""
     return typed_value(raw, TIMESTAMP)
@@ -118,15 +142,21 @@ HEADER_BROADCAST_ROWS = 500_000
 def data_lines(files: DataFrame, headers: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
     """Non-empty data lines (line_no > 1) of the chosen versions, with their header attached.
 
+    Lines are split before the join, so a predicate that Catalyst moves into the join condition
+    (a filter on the rejection reason) reads the ``fields`` column instead of splitting again.
     The header side (one row per file) is broadcast when it has at most ``broadcast_rows`` rows,
     so the lines are never shuffled; beyond that it is a shuffle join, where adaptive execution
     splits the partition of a very large file.
     """
     bound = HEADER_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    lines = files.filter(F.col("line_no") > 1).withColumn("_text", clean_line("line")).filter(F.col("_text") != "")
-    joined = lines.join(checked_broadcast(headers, bound), ["file_path", "landed_at"], "inner")
-    fields = split_fields(F.col("_text"))
-    return joined.withColumn("fields", fields).withColumn("n_fields", F.size(fields)).drop("_text")
+    text = clean_line("line")
+    lines = (
+        files.filter(F.col("line_no") > 1)
+        .filter(text != "")
+        .withColumn("fields", split_fields(text))
+        .withColumn("n_fields", F.size("fields"))
+    )
+    return lines.join(checked_broadcast(headers, bound), ["file_path", "landed_at"], "inner")
 
 
 def _field_for(column: str) -> Column:
@@ -153,18 +183,23 @@ def parse_service_lines(files: DataFrame, service: str, version: str = "latest")
     Columns: file_path, landed_at, line_no, line, reason (null when accepted), then the service's
     columns typed (a rejected line's typed values are not meaningful).
 
-    The type check runs as one ``zip_with`` over the line's field texts and the column kinds, so
-    filters on ``reason`` stay a small expression instead of one branch per column.
+    The type check is two-tier: the line's field texts, in schema order, are matched against one
+    fixed regular expression of shapes that always convert; only lines that fail it are checked
+    field by field (one ``zip_with`` over the texts and the column kinds). Filters on ``reason``
+    therefore stay small expressions, and the common case costs one regex per line.
     """
     own = service_files(files, service)
     columns = schemas.SERVICE_COLUMNS[service]
     heads = with_positions(file_headers(own, version), [name for name, _ in columns])
     lines = data_lines(own, heads)
-    raws = F.array(*[_field_for(name) for name, _ in columns])
+    raw = {name: _field_for(name) for name, _ in columns}
+    safe_line = "^" + ",".join(SAFE_FIELD[kind] for _, kind in columns) + "$"
+    in_order = F.concat_ws(",", *[F.coalesce(raw[name], F.lit("")) for name, _ in columns])
     kinds = F.array(*[F.lit(kind) for _, kind in columns])
-    any_bad = F.exists(F.zip_with(raws, kinds, _fails), lambda b: b)
+    any_bad = F.exists(F.zip_with(F.array(*raw.values()), kinds, _fails), lambda b: b)
     reason = (
         F.when(F.col("n_fields") != F.col("n_header"), F.lit(FIELD_COUNT))
+        .when(in_order.rlike(safe_line), F.lit(None).cast("string"))
         .when(any_bad, F.lit(BAD_VALUE))
         .otherwise(F.lit(None).cast("string"))
     )
@@ -174,7 +209,7 @@ def parse_service_lines(files: DataFrame, service: str, version: str = "latest")
         "line_no",
         "line",
         reason.alias("reason"),
-        *[typed_value(_field_for(name), kind).alias(name) for name, kind in columns],
+        *[cast_value(raw[name], kind).alias(name) for name, kind in columns],
     )
 
 
