@@ -13,8 +13,8 @@ Rules, shared by every ingestion job:
   header's, else ``bad_value`` when any non-empty field fails its column type.
 
 Everything is built-in Spark expressions. The only join attaches each line to its file's header:
-the header side has one row per file, so adaptive execution broadcasts it at run time, and the
-line side (which may hold a hot file with a third of all rows) is never shuffled for it.
+the header side has one row per file and is broadcast after a row-count check, so the line side
+(which may hold a hot file with a third of all rows) is not shuffled for it.
 """
 
 from __future__ import annotations

@@ -133,3 +133,50 @@ def test_monthly_trip_tables_load_once(spark, sf001):
     for r in first.head(50).itertuples(index=False):
         parts = r.file_path.split("/")
         assert r.table_name == f"yellow_taxi_{parts[2]}_{parts[3]}"
+
+
+def _month_files(root: str, service: str) -> dict[str, float]:
+    import glob
+    import os
+
+    base = root.replace("file:", "")
+    return {
+        p: os.path.getmtime(p)
+        for p in glob.glob(os.path.join(base, f"service={service}", "year=*", "month=*", "status=*", "*.parquet"))
+    }
+
+
+def test_backfill_touches_only_its_span(spark, sf001):
+    root = ingestion.trips_root(spark, sf001)
+    ingestion.ingest_yellow_csv(spark, sf001)
+    before = _month_files(root, "yellow")
+    ingestion.backfill(spark, ingestion.tables.trip_files(spark, sf001), "yellow", "2020-01", "2020-02", root)
+    after = _month_files(root, "yellow")
+    def inside(p):
+        return "year=2020/month=1/" in p or "year=2020/month=2/" in p
+
+    assert {p: t for p, t in before.items() if not inside(p)} == {p: t for p, t in after.items() if not inside(p)}
+    assert not any(p in before for p in after if inside(p))
+
+
+def test_month_run_replaces_only_that_month(spark, sf001):
+    root = ingestion.trips_root(spark, sf001)
+    ingestion.fhv_monthly_backfill(spark, sf001)
+    before = _month_files(root, "fhv")
+    files = ingestion.tables.trip_files(spark, sf001)
+    ingestion.run_month(spark, files, "fhv", 2019, 3, root)
+    after = _month_files(root, "fhv")
+    def other(p):
+        return "year=2019/month=3/" not in p
+
+    assert {p: t for p, t in before.items() if other(p)} == {p: t for p, t in after.items() if other(p)}
+    assert ingestion.fhv_monthly_backfill(spark, sf001).count() == len(brute_csv.parse_service(sf001, "fhv")[0])
+
+
+def test_audit_appends_per_run(spark, sf001):
+    from cabgrid.session import lake_path
+
+    first = ingestion.ingest_audit(spark, sf001).count()
+    total_before = spark.read.parquet(lake_path(spark, sf001, "audit")).count()
+    assert ingestion.ingest_audit(spark, sf001).count() == first
+    assert spark.read.parquet(lake_path(spark, sf001, "audit")).count() == total_before + first
