@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from cabgrid import schemas
 from cabgrid.session import ensure_database, lake_path, table_name
+from cabgrid.operators.dimension import checked_broadcast
 from cabgrid.sinks.files import rebalance
 from cabgrid.sources import landed_csv, tables
 
@@ -39,7 +40,7 @@ def load_new_files(spark: SparkSession, files: DataFrame, root: str) -> list[str
     except AnalysisException:
         log = None
     load_id = uuid.uuid4().hex
-    lines = yellow.join(earliest, ["file_path", "landed_at"], "left_semi")
+    lines = yellow.join(checked_broadcast(earliest, landed_csv.HEADER_BROADCAST_ROWS), ["file_path", "landed_at"], "left_semi")
     parsed = landed_csv.parse_service_lines(lines, "yellow", version="earliest")
     rows = landed_csv.accepted_rows(parsed, "yellow").select(
         month_table_name().alias("table_name"), "file_path", "line_no", *OUTPUT, F.lit(load_id).alias("load_id")

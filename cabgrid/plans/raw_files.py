@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabgrid import schemas
 from cabgrid.functions.columns import is_csv_path, parquet_path
+from cabgrid.operators.dimension import checked_broadcast
 from cabgrid.sources import landed_csv, tables
 
 FHV_TEXT_COLUMNS = [name for name, _ in schemas.FHV_COLUMNS]
@@ -29,6 +30,7 @@ def csv_head_sample(spark: SparkSession, data_dir: str, n: int = 100) -> DataFra
     files = tables.trip_files(spark, data_dir)
     current = landed_csv.file_headers(files).select("file_path", "landed_at")
     head = files.filter(F.col("line_no").between(1, n + 1))
+    current = checked_broadcast(current, landed_csv.HEADER_BROADCAST_ROWS)
     return head.join(current, ["file_path", "landed_at"], "left_semi").select("file_path", "line_no", "line")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cabgrid import schemas
+from cabgrid.operators.dimension import checked_broadcast
 from cabgrid.sources import landed_csv
 
 
@@ -42,7 +43,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target: str
     before = taken_paths(spark, target, batch_id)
     if before is not None:
         earliest = earliest.join(before, "file_path", "left_anti")
-    lines = own.join(earliest, ["file_path", "landed_at"], "left_semi")
+    lines = own.join(checked_broadcast(earliest, landed_csv.HEADER_BROADCAST_ROWS), ["file_path", "landed_at"], "left_semi")
     parsed = landed_csv.parse_service_lines(lines, service)
     rows = landed_csv.accepted_rows(parsed, service).select("file_path", "line_no", *columns)
     rows.write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")

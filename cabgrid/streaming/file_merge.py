@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from cabgrid import schemas
+from cabgrid.operators.dimension import checked_broadcast
 from cabgrid.sinks.files import write_partitioned
 from cabgrid.sources import landed_csv
 
@@ -36,7 +37,7 @@ def merge_versions(spark: SparkSession, lines: DataFrame, table: str, service: s
         newest = newest.join(current, "file_path", "left").filter(
             F.col("_held").isNull() | (F.col("landed_at") > F.col("_held"))
         ).drop("_held")
-    chosen = own.join(newest, ["file_path", "landed_at"], "left_semi")
+    chosen = own.join(checked_broadcast(newest, landed_csv.HEADER_BROADCAST_ROWS), ["file_path", "landed_at"], "left_semi")
     parsed = landed_csv.parse_service_lines(chosen, service)
     rows = parsed.filter(F.col("reason").isNull()).select("file_path", "landed_at", "line_no", *columns)
     write_partitioned(rows, f"{table}/rows", ["file_path"])
