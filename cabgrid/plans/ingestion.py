@@ -1,11 +1,12 @@
 """Ingestion of landed monthly CSV files into typed Parquet trip tables.
 
 ``ingest_service`` is the job: it parses the current version of every file of a service once and
-writes every line under ``trips/service=/year=/month=/status=`` (year and month of the file):
-``status=accepted`` holds the typed trip rows, ``status=rejected`` the quarantined lines with
-their text and reason. One pass over the raw lines feeds both, and a rewrite of a month replaces
-its accepted and rejected rows together (dynamic partition overwrite touches only the months
-present in the write).
+writes every line under ``trips/service=/year=/month=`` (year and month of the file) with a
+``status`` column: ``accepted`` rows are the typed trips, ``rejected`` rows the quarantined lines
+with their text and reason. One pass over the raw lines feeds both; status is a column, not a
+folder level, so a rewrite of a month replaces its accepted and rejected rows together (dynamic
+partition overwrite touches only the months present in the write). Rows are sorted by status
+within each file, so a status filter skips row groups.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ REJECTED = "rejected"
 
 def lake_rows(parsed: DataFrame, service: str) -> DataFrame:
     """Parsed lines shaped for the lake table: typed columns, the line text only for rejected
-    lines, the reason, and the partition columns service, year, month, status."""
+    lines, the reason and status, and the partition columns service, year, month."""
     names = [name for name, _ in schemas.SERVICE_COLUMNS[service]]
     rejected = F.col("reason").isNotNull()
     return _with_file_month(
@@ -61,18 +62,18 @@ def lake_rows(parsed: DataFrame, service: str) -> DataFrame:
 
 
 def ingest_service(spark: SparkSession, files: DataFrame, service: str, trips_path: str) -> None:
-    """Parse once; write accepted and rejected lines by service/year/month/status in one job."""
+    """Parse once; write accepted and rejected lines by service/year/month in one job."""
     rows = lake_rows(landed_csv.parse_service_lines(files, service), service)
-    write_partitioned(rows, trips_path, ["service", "year", "month", "status"])
+    write_partitioned(rows, trips_path, ["service", "year", "month"], sort_cols=["status"])
 
 
 def read_service(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
-    """One service's folder of the lake table, with its year, month and status partition columns."""
+    """One service's folder of the lake table, with its year and month partition columns."""
     return spark.read.option("basePath", trips_path).parquet(f"{trips_path}/service={service}")
 
 
 def read_trips_table(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
-    """Typed accepted rows of one service from the lake table (status partition pruned)."""
+    """Typed accepted rows of one service from the lake table (status filter pushed to the scan)."""
     names = [name for name, _ in schemas.SERVICE_COLUMNS[service]]
     df = read_service(spark, trips_path, service).filter(F.col("status") == ACCEPTED)
     return df.select(*names, "file_path", "line_no")
@@ -187,7 +188,7 @@ def backfill(
     """
     parsed = landed_csv.parse_service_lines(service_files_in_span(files, service, start, end), service)
     rows = lake_rows(parsed, service).filter(_in_span(start, end))
-    write_partitioned(rows, trips_path, ["service", "year", "month", "status"])
+    write_partitioned(rows, trips_path, ["service", "year", "month"], sort_cols=["status"])
 
 
 def service_files_in_span(files: DataFrame, service: str, start: str, end: str) -> DataFrame:
@@ -225,7 +226,7 @@ def run_month(spark: SparkSession, files: DataFrame, service: str, year: int, mo
     parsed = landed_csv.parse_service_lines(service_files_in_span(files, service, tag, tag), service)
     rows = lake_rows(parsed, service).drop("service", "year", "month")
     folder = f"{trips_path}/service={service}/year={year}/month={month}"
-    rows.write.mode("overwrite").partitionBy("status").parquet(folder)
+    rows.sortWithinPartitions("status").write.mode("overwrite").parquet(folder)
 
 
 def scheduled_months(

@@ -142,7 +142,7 @@ def _month_files(root: str, service: str) -> dict[str, float]:
     base = root.replace("file:", "")
     return {
         p: os.path.getmtime(p)
-        for p in glob.glob(os.path.join(base, f"service={service}", "year=*", "month=*", "status=*", "*.parquet"))
+        for p in glob.glob(os.path.join(base, f"service={service}", "year=*", "month=*", "*.parquet"))
     }
 
 
@@ -180,3 +180,28 @@ def test_audit_appends_per_run(spark, sf001):
     total_before = spark.read.parquet(lake_path(spark, sf001, "audit")).count()
     assert ingestion.ingest_audit(spark, sf001).count() == first
     assert spark.read.parquet(lake_path(spark, sf001, "audit")).count() == total_before + first
+
+
+def test_new_version_replaces_month_rows_and_quarantine(spark, scratch):
+    import datetime as dt
+
+    from cabgrid.sources import landed_csv
+
+    # Made-up landed file: first version has one bad line, the second version is clean.
+    path = "raw/fhv/2019/05/fhv_tripdata_2019-05_000.csv"
+    head = ",".join(schemas.FHV_FILE_HEADER)
+    v1 = [(path, dt.datetime(2019, 6, 2), 1, head),
+          (path, dt.datetime(2019, 6, 2), 2, "B1,2019-05-01 00:00:00,2019-05-01 00:10:00,1,2,,"),
+          (path, dt.datetime(2019, 6, 2), 3, "B1,2019-05-40 00:00:00,2019-05-01 00:10:00,1,2,,")]
+    v2 = [(path, dt.datetime(2019, 9, 2), 1, head),
+          (path, dt.datetime(2019, 9, 2), 2, "B2,2019-05-02 00:00:00,2019-05-02 00:10:00,3,4,,")]
+    root = scratch + "/trips"
+    first = spark.createDataFrame(v1, schemas.TRIP_FILES_SCHEMA)
+    ingestion.ingest_service(spark, first, "fhv", root)
+    assert ingestion.read_quarantine(spark, root, "fhv").count() == 1
+    both = spark.createDataFrame(v1 + v2, schemas.TRIP_FILES_SCHEMA)
+    ingestion.ingest_service(spark, both, "fhv", root)
+    assert ingestion.read_quarantine(spark, root, "fhv").count() == 0
+    rows = ingestion.read_trips_table(spark, root, "fhv").collect()
+    assert [(r.dispatching_base_num, r.line_no) for r in rows] == [("B2", 2)]
+    assert landed_csv.FIELD_COUNT == "field_count"
