@@ -213,6 +213,39 @@ def _files_scanned(spark: SparkSession, df: DataFrame, partition_pred: Column |
     return int(row["n"]), int(row["b"])
 
 
+def build_layouts(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, str | None]]:
+    """Write the four yellow layouts; returns layout name -> (table, partition column)."""
+    plain = table_name(data_dir, "yellow_plain")
+    save_managed(spark, _yellow_by_date(spark, data_dir), plain)
+    return {
+        "plain": (plain, None),
+        "partitioned": (build_partitioned(spark, data_dir), "pickup_date"),
+        "partitioned_clustered": (build_partitioned(spark, data_dir, clustered=True), "pickup_date"),
+        "monthly_clustered": (build_monthly_clustered(spark, data_dir), "pickup_month"),
+    }
+
+
+def _partition_range(part: str | None, start: str, end: str) -> Column | None:
+    if part == "pickup_month":
+        return F.col(part).between(start[:7], end[:7])
+    if part:
+        return F.col(part).between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return None
+
+
+def scan_query(spark: SparkSession, name: str, part: str | None, query: str) -> DataFrame:
+    """One of the two comparison queries on a layout, with the partition range added."""
+    start, end, vendor = SCAN_QUERIES[query]
+    table = spark.table(name)
+    pred = date_range(table, "tpep_pickup_datetime", start, end)
+    part_pred = _partition_range(part, start, end)
+    if part_pred is not None:
+        pred = pred & part_pred
+    if vendor is None:
+        return table.filter(pred).select("VendorID").distinct()
+    return table.filter(pred & (F.col("VendorID") == vendor)).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def scan_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and files each layout's scan touches for two date-range queries, with wall time.
 
@@ -221,34 +254,16 @@ def scan_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Files touched are those surviving partition pruning (computed from the ``_metadata`` column);
     the plain table always touches every file.
     """
-    plain = table_name(data_dir, "yellow_plain")
-    save_managed(spark, _yellow_by_date(spark, data_dir), plain)
-    layouts = {
-        "plain": (plain, None),
-        "partitioned": (build_partitioned(spark, data_dir), "pickup_date"),
-        "partitioned_clustered": (build_partitioned(spark, data_dir, clustered=True), "pickup_date"),
-        "monthly_clustered": (build_monthly_clustered(spark, data_dir), "pickup_month"),
-    }
     rows = []
-    for layout, (name, part) in layouts.items():
+    for layout, (name, part) in build_layouts(spark, data_dir).items():
         table = spark.table(name)
         total_files, total_bytes = _files_scanned(spark, table, None)
-        for query, (start, end, vendor) in SCAN_QUERIES.items():
-            if part == "pickup_month":
-                pred = date_range(table, "tpep_pickup_datetime", start, end)
-                part_pred = F.col(part).between(start[:7], end[:7])
-                pred = pred & part_pred
-            else:
-                pred = date_range(table, "tpep_pickup_datetime", start, end, part)
-                part_pred = F.col(part).between(F.lit(start).cast("date"), F.lit(end).cast("date")) if part else None
-            if vendor is None:
-                q = table.filter(pred).select("VendorID").distinct()
-            else:
-                q = table.filter(pred & (F.col("VendorID") == vendor)).agg(F.count(F.lit(1)).alias("trips"))
+        for query, (start, end, _) in SCAN_QUERIES.items():
+            q = scan_query(spark, name, part, query)
             began = time.perf_counter()
             result_rows = len(q.collect())
             seconds = time.perf_counter() - began
-            files, bytes_ = _files_scanned(spark, table, part_pred)
+            files, bytes_ = _files_scanned(spark, table, _partition_range(part, start, end))
             rows.append((layout, query, total_files, total_bytes, files, bytes_, result_rows, round(seconds, 4)))
     schema = (
         "layout string, query string, table_files bigint, table_bytes bigint, files_scanned bigint, "
