@@ -78,17 +78,23 @@ def infer_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = landed_csv.file_headers(files)
     lines = landed_csv.data_lines(files, heads).filter(F.col("n_fields") == F.col("n_header"))
     cells = lines.select("file_path", F.posexplode("fields").alias("pos0", "value")).filter(F.col("value") != "")
-    kinds = cells.groupBy("file_path", "pos0").agg(
-        F.bool_and(F.col("value").rlike(landed_csv.PLAIN_INT_TEXT)).alias("all_int"),
-        F.bool_and(F.col("value").rlike(landed_csv.DOUBLE_TEXT)).alias("all_double"),
-        F.bool_and(landed_csv.strict_timestamp(F.col("value")).isNotNull()).alias("all_ts"),
+    # Most specific kind of each cell: 0 int, 1 double, 2 timestamp, 3 other. Int texts are also
+    # decimals and timestamps are neither, so a column is int when every code is 0, double when
+    # every code is at most 1, timestamp when every code is 2.
+    value = F.col("value")
+    code = (
+        F.when(value.rlike(landed_csv.PLAIN_INT_TEXT), 0)
+        .when(value.rlike(landed_csv.DOUBLE_TEXT), 1)
+        .when(landed_csv.strict_timestamp(value).isNotNull(), 2)
+        .otherwise(3)
     )
+    kinds = cells.groupBy("file_path", "pos0").agg(F.min(code).alias("lo"), F.max(code).alias("hi"))
     columns = heads.select("file_path", F.posexplode("header_fields").alias("pos0", "column_name"))
     report = columns.join(kinds, ["file_path", "pos0"], "left")
     inferred = (
-        F.when(F.col("all_int"), "int")
-        .when(F.col("all_double"), "double")
-        .when(F.col("all_ts"), "timestamp")
+        F.when(F.col("hi") == 0, "int")
+        .when(F.col("hi") <= 1, "double")
+        .when((F.col("lo") == 2) & (F.col("hi") == 2), "timestamp")
         .otherwise("string")
     )
     return report.select(

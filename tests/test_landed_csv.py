@@ -53,9 +53,11 @@ def test_rejected_lines_and_audit(spark, request, folder):
         assert row["service"] == path.split("/")[1]
 
 
-def test_infer_schema_report(spark, sf001):
-    want = brute_csv.infer(sf001)
-    got = raw_files.infer_schema_report(spark, sf001).toPandas()
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_infer_schema_report(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    want = brute_csv.infer(data_dir)
+    got = raw_files.infer_schema_report(spark, data_dir).toPandas()
     assert len(got) == len(want)
     for r in got.itertuples(index=False):
         assert want[(r.file_path, r.position)] == (r.column_name, r.inferred_type)
