@@ -61,6 +61,7 @@ CASES = [
     (sql_text.zone_join_implicit, sql_text.ZONE_JOIN_IMPLICIT_SQL, False),
     (sql_text.orphan_pickups_not_in, sql_text.ORPHAN_PICKUPS_NOT_IN_SQL, False),
     (sql_text.trips_by_pickup_day, sql_text.TRIPS_BY_PICKUP_DAY_SQL, True),
+    (trip_queries.trips_per_zone_hour, trip_queries.TRIPS_PER_ZONE_HOUR_SQL, False),
 ]
 
 
