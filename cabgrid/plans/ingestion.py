@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabgrid import schemas
 from cabgrid.session import lake_path
-from cabgrid.sinks.files import write_partitioned
+from cabgrid.sinks.files import rebalance, write_partitioned
 from cabgrid.sources import landed_csv, tables
 
 SERVICES = ("yellow", "green", "fhv")
@@ -41,6 +41,7 @@ def trips_root(spark: SparkSession, data_dir: str) -> str:
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+LOADED = "loaded"
 
 
 def lake_rows(parsed: DataFrame, service: str) -> DataFrame:
@@ -61,10 +62,20 @@ def lake_rows(parsed: DataFrame, service: str) -> DataFrame:
     )
 
 
+def with_loaded_files(rows: DataFrame, files: DataFrame, service: str) -> DataFrame:
+    """Add one row of status ``loaded`` per current file of the service.
+
+    So each file's month is in the write, and its old rows go, even if the new version has no data lines.
+    """
+    current = landed_csv.file_headers(landed_csv.service_files(files, service)).select("file_path")
+    loaded = current.select("file_path", F.lit(1).cast("long").alias("line_no"), F.lit(LOADED).alias("status"))
+    return rows.unionByName(_with_file_month(loaded, service), allowMissingColumns=True)
+
+
 def ingest_service(spark: SparkSession, files: DataFrame, service: str, trips_path: str) -> None:
     """Parse once; write accepted and rejected lines by service/year/month in one job."""
     rows = lake_rows(landed_csv.parse_service_lines(files, service), service)
-    write_partitioned(rows, trips_path, ["service", "year", "month"], sort_cols=["status"])
+    write_partitioned(with_loaded_files(rows, files, service), trips_path, ["service", "year", "month"], sort_cols=["status"])
 
 
 def read_service(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
@@ -183,41 +194,39 @@ def backfill(
 ) -> None:
     """Rewrite the months ``start``..``end`` (file months) of one service in one partitioned write.
 
-    Dynamic partition overwrite replaces exactly the months that receive rows; months outside the
-    span are never touched, and a rerun writes the same rows again.
+    Dynamic partition overwrite replaces exactly the months that have a file in the span; months outside
+    it are never touched, and a rerun writes the same rows again.
     """
-    parsed = landed_csv.parse_service_lines(service_files_in_span(files, service, start, end), service)
-    rows = lake_rows(parsed, service).filter(_in_span(start, end))
+    own = service_files_in_span(files, service, start, end)
+    rows = with_loaded_files(lake_rows(landed_csv.parse_service_lines(own, service), service), own, service)
     write_partitioned(rows, trips_path, ["service", "year", "month"], sort_cols=["status"])
 
 
 def service_files_in_span(files: DataFrame, service: str, start: str, end: str) -> DataFrame:
-    """Lines of a service's files whose path month lies in the span."""
-    with_month = files.filter(F.col("file_path").startswith(f"raw/{service}/")).select(
+    """Lines of a service's files whose path month lies in the span; the range of paths reaches the scan."""
+    first, past = _month_index(start), _month_index(end) + 1
+    low, high = (f"raw/{service}/{i // 12:04d}/{i % 12 + 1:02d}/" for i in (first, past))
+    with_month = files.filter((F.col("file_path") >= low) & (F.col("file_path") < high)).select(
         "*", landed_csv.path_year("file_path").alias("year"), landed_csv.path_month("file_path").alias("month")
     )
     return with_month.filter(_in_span(start, end)).drop("year", "month")
 
 
+BACKFILL_COLUMNS = {
+    "yellow": ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"],
+    "green": ["VendorID", "lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"],
+    "fhv": [name for name, _ in schemas.FHV_COLUMNS],
+}
+
+
 def monthly_backfill(
     spark: SparkSession, data_dir: str, service: str = "yellow", start: str = "2019-06", end: str = "2020-12"
 ) -> DataFrame:
-    """Backfill typed trips for a span of file months and return the span's rows."""
+    """Backfill typed trips of one service for a span of file months and return the span's rows."""
     path = trips_root(spark, data_dir)
     backfill(spark, tables.trip_files(spark, data_dir), service, start, end, path)
     df = read_service(spark, path, service).filter(_in_span(start, end) & (F.col("status") == ACCEPTED))
-    return df.select(
-        "year",
-        "month",
-        "file_path",
-        "line_no",
-        "VendorID",
-        "tpep_pickup_datetime",
-        "tpep_dropoff_datetime",
-        "PULocationID",
-        "DOLocationID",
-        "total_amount",
-    )
+    return df.select("year", "month", "file_path", "line_no", *BACKFILL_COLUMNS[service])
 
 
 def run_month(spark: SparkSession, files: DataFrame, service: str, year: int, month: int, trips_path: str) -> None:
@@ -226,7 +235,7 @@ def run_month(spark: SparkSession, files: DataFrame, service: str, year: int, mo
     parsed = landed_csv.parse_service_lines(service_files_in_span(files, service, tag, tag), service)
     rows = lake_rows(parsed, service).drop("service", "year", "month")
     folder = f"{trips_path}/service={service}/year={year}/month={month}"
-    rows.sortWithinPartitions("status").write.mode("overwrite").parquet(folder)
+    rebalance(rows, []).sortWithinPartitions("status").write.mode("overwrite").parquet(folder)
 
 
 def scheduled_months(
@@ -255,3 +264,21 @@ def fhv_monthly_backfill(
     df = read_service(spark, path, "fhv").filter(_in_span(start, end) & (F.col("status") == ACCEPTED))
     names = [name for name, _ in schemas.FHV_COLUMNS]
     return df.select("year", "month", "file_path", "line_no", *names)
+
+
+REFUND_SPANS = {"green": ("2020-01", "2020-12"), "fhv": ("2019-01", "2019-12")}
+
+
+def backfill_with_refunds(spark: SparkSession, data_dir: str, spans: dict[str, tuple[str, str]] = REFUND_SPANS) -> DataFrame:
+    """Backfill a span of months per service from the trip and the refund files; the spans' accepted rows.
+
+    The services' columns are brought together by name; those that a service lacks are null.
+    """
+    files = tables.trip_files(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "refund_files"))
+    path, frames = lake_path(spark, data_dir, "trips_with_refunds"), []
+    for service, (start, end) in spans.items():
+        backfill(spark, files, service, start, end, path)
+        rows = read_service(spark, path, service).where(_in_span(start, end) & (F.col("status") == ACCEPTED))
+        names = [name for name, _ in schemas.SERVICE_COLUMNS[service]]
+        frames.append(rows.select(F.lit(service).alias("service"), "year", "month", "file_path", "line_no", *names))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -7,7 +7,6 @@ import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cabgrid.functions.columns import calendar_date
 from cabgrid.session import lake_path, table_name
@@ -140,11 +139,8 @@ def trips_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame
 
 def partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per pickup-date partition of the partitioned table, largest first (no data columns read)."""
-    name = table_name(data_dir, "yellow_by_date")
-    if not spark.catalog.tableExists(name):
-        build_partitioned(spark, data_dir)
     return (
-        spark.table(name)
+        spark.table(build_partitioned(spark, data_dir))
         .groupBy(F.col("pickup_date").alias("partition_date"))
         .agg(F.count(F.lit(1)).alias("total_rows"))
         .orderBy(F.desc("total_rows"), F.asc("partition_date"))
@@ -157,17 +153,28 @@ GROUP BY 1 ORDER BY total_rows DESC, partition_date ASC
 """
 
 
+def partition_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, data files and their bytes per pickup-date partition, largest first, to spot small files."""
+    table = spark.table(build_partitioned(spark, data_dir))
+    file = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    per_file = table.select("pickup_date", *file).groupBy("pickup_date", "file").agg(F.count("*").alias("rows"), F.max("size").alias("size"))
+    return (
+        per_file.groupBy(F.col("pickup_date").alias("partition_date"))
+        .agg(F.sum("rows").alias("total_rows"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
+        .orderBy(F.desc("total_rows"), F.asc("partition_date"))
+    )
+
+
 def external_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table registered over the monthly yellow Parquet files of 2019 and 2020.
 
-    The monthly files are the lake layout of yellow trips, one folder per source file, written once
-    per input folder; the table is declared over that folder (nothing copied), its partitions
+    The monthly files are the lake layout of yellow trips, one folder per source file, written anew
+    on each run; the table is declared over that folder (nothing copied), its partitions
     repaired, and the two years selected by file name, which prunes the other folders.
     """
     folder = lake_path(spark, data_dir, "yellow_monthly")
     yellow = tables.yellow(spark, data_dir)
-    if not _has_parquet(spark, folder):
-        write_partitioned(yellow, folder, ["source_file"], dynamic=False)
+    write_partitioned(yellow, folder, ["source_file"], dynamic=False)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in yellow.schema.fields)
     table = register_external(spark, table_name(data_dir, "yellow_monthly_files"), folder, ddl, ["source_file"])
     wanted = F.col("source_file").like("yellow_tripdata_2019-%") | F.col("source_file").like("yellow_tripdata_2020-%")
@@ -182,15 +189,6 @@ FROM yellow_trips WHERE source_file LIKE 'yellow_tripdata_2019-%' OR source_file
 """
 
 
-def _has_parquet(spark: SparkSession, folder: str) -> bool:
-    """True when a committed Parquet dataset is readable at ``folder``."""
-    try:
-        spark.read.parquet(folder).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def date_range(df: DataFrame, ts: str, start: str, end: str, partition_col: str | None = None) -> Column:
     """Inclusive calendar-date range on ``ts``; when the table is partitioned by the date, the same
     range on the partition column is added so that the scan prunes partitions."""

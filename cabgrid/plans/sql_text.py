@@ -23,11 +23,10 @@ def _views(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 ZONE_JOIN_IMPLICIT = """
-SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
-       concat_ws('', puz.Borough, ' / ', puz.Zone) AS pickup_loc,
-       concat_ws('', doz.Borough, ' / ', doz.Zone) AS dropoff_loc
-FROM {trips} t, {zones} puz, {zones} doz
-WHERE t.PULocationID = puz.LocationID AND t.DOLocationID = doz.LocationID
+WITH places AS (SELECT LocationID AS id, concat_ws('', Borough, ' / ', Zone) AS label FROM {zones})
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, total_amount, origin.label AS pickup_loc, goal.label AS dropoff_loc
+FROM {trips}, places AS origin, places AS goal
+WHERE origin.id = PULocationID AND goal.id = DOLocationID
 """
 
 

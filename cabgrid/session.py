@@ -74,7 +74,7 @@ def dataset_tag(data_dir: str) -> str:
 
 
 # Bumped whenever the folder layout of the lake changes, so new code never reads old layouts.
-LAKE_LAYOUT = "v3"
+LAKE_LAYOUT = "v4"
 
 
 def lake_path(spark: SparkSession, data_dir: str, *parts: str) -> str:

@@ -22,12 +22,14 @@ def save_partitioned(
     partition_cols: list[str],
     cluster_cols: list[str] | None = None,
 ) -> DataFrame:
-    """Managed table partitioned by ``partition_cols``; with ``cluster_cols`` every file is sorted
-    by them (after the partition columns, so the order survives the partitioned write)."""
+    """Managed table partitioned by ``partition_cols``; with ``cluster_cols`` every file holds
+    a range of them and is sorted by them, so a filter on them skips files of a large partition."""
     ensure_database(spark)
-    out = rebalance(df, partition_cols)
     if cluster_cols:
-        out = out.sortWithinPartitions(*partition_cols, *cluster_cols)
+        keys = [*partition_cols, *cluster_cols]
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    else:
+        out = rebalance(df, partition_cols)
     out.write.mode("overwrite").format("parquet").partitionBy(*partition_cols).saveAsTable(name)
     return spark.table(name)
 

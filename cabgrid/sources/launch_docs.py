@@ -1,7 +1,8 @@
 """Fetched launch API documents: JSON bodies parsed to Spark variants (no Python in the path).
 
 ``try_parse_json`` yields null for a body that is not valid JSON, so cut-off documents are
-detected per row without failing the job.
+detected per row without failing the job. It stops at the end of the first value, so a body is parsed
+as the first of two array elements, the second its own hash: text after the document breaks that form.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ NO_RESULTS = "no_results"
 
 def with_document(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (variant or null), ``is_object`` and ``results`` (array of variants or null)."""
-    doc = F.try_parse_json("body")
+    closing = F.sha1("body")
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"'), closing, F.lit('"]'))), "$", "array<variant>")
+    last = F.try_variant_get(F.try_element_at(pair, F.lit(2)), "$", "string")
+    doc = F.when((F.size(pair) == 2) & (last == closing), F.try_element_at(pair, F.lit(1)))
     return (
         docs.withColumn("doc", doc)
         .withColumn("is_object", F.coalesce(F.schema_of_variant("doc").startswith("OBJECT"), F.lit(False)))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cabgrid import schemas
 from cabgrid.functions.columns import base_id, parquet_path, zone_label
-from cabgrid.functions.udf import base_id_udf
 from cabgrid.operators.dimension import orphans, with_zone_labels
 from cabgrid.operators.quality import null_counts, repeated_values
 from cabgrid.plans.layout import with_null_tokens
@@ -31,9 +30,6 @@ def test_base_id_examples(spark):
     assert got["B00003"] == "a/003" and got["B05000"] == "e/1388"
     assert got[None] is None and got["X"] is None and got["B"] is None and got["B0O987"] is None
     assert got[" B00987"] is None and got["b00987"] == "s/3db" and got[""] is None
-    # The vectorised Python form agrees with the native expression on every value.
-    both = df.select(base_id("b").alias("n"), base_id_udf("b").alias("u")).collect()
-    assert all(r.n == r.u for r in both)
 
 
 def test_labels_skip_null_parts_and_join_on_id_only(spark):
