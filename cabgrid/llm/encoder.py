@@ -7,9 +7,13 @@ the tokenizer cuts anyway, before a space that follows no other white space; res
 from __future__ import annotations
 
 import os
+import struct
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -41,7 +45,7 @@ class _Known(dict):
 class WordEncoder:
     """Ids as little-endian unsigned 32-bit integers, equal to ``encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, path: str, most: int = 600_000) -> None:
+    def __init__(self, path: str, most: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -49,19 +53,28 @@ class WordEncoder:
         self.pieces = _Known(self._piece, most)
         self.words = _Known(self._word, most)
 
+    @staticmethod
+    def _pack(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return np.array([t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.letters))], "<u4").tobytes()
+        return self._pack([t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.letters))])
 
     def _word(self, word: str) -> bytes:
         """Ids of the word after a space. Letters of other scripts are left to the library to class."""
-        if word and max(word) > "ɏ":
+        if not word.isascii() and max(word) > "ɏ":
             return self._whole(" " + word)
+        if word.isalpha():
+            return self._piece(" " + word)
+        if word[:-1].isalpha() and not word[-1].isalnum():
+            return self.words[word[:-1]] + self.pieces[word[-1]]
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + word)))
 
     def encode(self, text: str) -> bytes:
+        """Ids of one text."""
         if any(s in text for s in self.special):
             return self._whole(text)
         if _SPACES.search(text):
@@ -69,7 +82,43 @@ class WordEncoder:
             words = [w[1:] for w in rest]
         else:
             first, *words = text.split(" ")
-        return (self._whole(first) if first else b"") + b"".join(map(self.words.__getitem__, words))
+        return self._first(first) + b"".join(map(self.words.__getitem__, words))
+
+    def _first(self, word: str) -> bytes:
+        """Ids of a text's first word, which follows no space."""
+        if not word.isascii():
+            return self._whole(word)
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(word)))
+
+    def _ordinary(self, text: str) -> bool:
+        """Whether the text can be cut at every space."""
+        return not (any(s in text for s in self.special) or _SPACES.search(text))
+
+    def encode_column(self, column: pa.Array, most_bytes: int = 32 << 20) -> Iterator[bytes]:
+        """Ids of each text of an Arrow column; null is empty. Different words of many texts are looked up once."""
+        lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(lengths) // most_bytes
+        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(column)]
+        for begin, end in zip(edges, edges[1:]):
+            yield from self._encode_part(pc.fill_null(column.slice(begin, end - begin), ""))
+
+    def _encode_part(self, column: pa.Array) -> Iterator[bytes]:
+        lists = pc.split_pattern(column, " ")
+        found = lists.flatten().dictionary_encode()
+        word = found.indices.to_numpy()
+        ids = list(map(self.words.__getitem__, found.dictionary.to_pylist()))
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
+        first = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
+        counts = sizes[word]
+        counts[first[:-1]] = 0  # a text's first word follows no space
+        ends = np.append(0, np.cumsum(counts))
+        out = pool[np.repeat(starts[word] - ends[:-1], counts) + np.arange(ends[-1])]
+        for text, begin, end in zip(column.to_pylist(), ends[first[:-1]].tolist(), ends[first[1:]].tolist()):
+            if self._ordinary(text):
+                yield self._first(text.partition(" ")[0]) + out[begin:end].tobytes()
+            else:
+                yield self.encode(text)
 
 
 @cache

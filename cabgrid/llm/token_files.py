@@ -87,8 +87,8 @@ def write_tokens(
         with create(name) as out:
             for batch in batches:
                 ids.append(batch.column(0).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False))
-                for text in batch.column(1).to_pylist():
-                    tokens = encoder.encode(text or "") + struct.pack("<I", END_ID)
+                for text_ids in encoder.encode_column(batch.column(1)):
+                    tokens = text_ids + struct.pack("<I", END_ID)
                     frame = press.compress(tokens)
                     out.write(frame)
                     firsts.append(firsts[-1] + len(frame))
