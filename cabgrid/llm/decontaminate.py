@@ -18,6 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.llm.batches import by_size
+
+SLICE = 4 << 20  # bytes of text that a task takes apart at once
 BLOCK = 16  # words; a window is two blocks and begins at every block
 _MARKS = bytes(i for i in range(33, 127) if not chr(i).isalnum())
 _TABLE = bytes.maketrans(_MARKS, b" " * len(_MARKS))
@@ -103,7 +106,7 @@ def latent_space(docs: DataFrame, items: Items, rank: int, text_col: str, seed:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, frequency, passages = np.zeros((size, rank)), np.zeros(size, np.int64), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, 0, SLICE)):
             terms, blocks, first = _located(items.terms, [terms_of(t) for t in batch.column(0).to_pylist()])
             passages += int(first[-1])
             if not len(terms):
@@ -188,7 +191,7 @@ def find_benchmark_items(
         return found
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, 1, SLICE)):
             ids, texts = batch.column(0).to_pylist(), [terms_of(t) for t in batch.column(1).to_pylist()]
             terms, blocks, first = _located(items.terms, texts)
             begins = _runs(blocks)

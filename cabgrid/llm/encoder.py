@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
+from cabgrid.llm.batches import by_size
+
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACES = regex.compile(r"\s ")
 _BEFORE_SPACES = regex.compile(r"(?<!\s)(?= )", regex.V1)
@@ -96,11 +98,9 @@ class WordEncoder:
 
     def encode_column(self, column: pa.Array, most_bytes: int = 32 << 20) -> Iterator[bytes]:
         """Ids of each text of an Arrow column; null is empty. Different words of many texts are looked up once."""
-        lengths = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        part = np.cumsum(lengths) // most_bytes
-        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(column)]
-        for begin, end in zip(edges, edges[1:]):
-            yield from self._encode_part(pc.fill_null(column.slice(begin, end - begin), ""))
+        whole = pa.RecordBatch.from_arrays([column], ["text"])
+        for part in by_size(whole, 0, most_bytes):
+            yield from self._encode_part(pc.fill_null(part.column(0), ""))
 
     def _encode_part(self, column: pa.Array) -> Iterator[bytes]:
         lists = pc.split_pattern(column, " ")
