@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.llm.batches import by_size
 
-SLICE = 4 << 20  # bytes of text that a task takes apart at once
+SLICE = 1 << 20  # bytes of text that a task takes apart at once
 BLOCK = 16  # words; a window is two blocks and begins at every block
 _MARKS = bytes(i for i in range(33, 127) if not chr(i).isalnum())
 _TABLE = bytes.maketrans(_MARKS, b" " * len(_MARKS))
@@ -146,7 +146,7 @@ def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
     rank: int = 64,
-    least_cosine: float = 0.3,
+    least_cosine: float = 0.2,
     least_common: float = 0.6,
     least_answer: float = 0.5,
     answer_words: int = 5,
@@ -176,9 +176,16 @@ def find_benchmark_items(
         return docs.sparkSession.createDataFrame([], schema)
     items = Items([r[0] for r in rows], [r[1] for r in rows], [r[2] or r[1][-answer_words:] for r in rows])
     space = latent_space(docs, items, rank, text_col).astype(np.float32)
-    goals = items.counts() @ space
+    counts = items.counts()
+    goals = counts @ space
     goals /= np.maximum(np.linalg.norm(goals, axis=1, keepdims=True), 1e-30)
 
+    holds = (counts.T > 0).astype(np.uint8)
+    lengths = np.array([len(t) for t in items.texts])
+    around = -(-lengths // BLOCK)  # blocks that an item may reach out of a window
+    # A text that has the share ``least_common`` of an item lacks at most the rest, so it has this many of its terms.
+    least_terms = np.ceil(counts.sum(axis=1) - (1 - least_common) * lengths - 1e-6)
+
     def judge(words: list[bytes], near: list[tuple[int, int, float]]) -> dict[int, tuple[float, float]]:
         """Best share and cosine of each item, from (block, item, cosine) of a document's candidates."""
         found: dict[int, tuple[float, float]] = {}
@@ -198,6 +205,10 @@ def find_benchmark_items(
             sums = np.zeros((int(first[-1]) + 1, space.shape[1]), np.float32)
             if len(begins):
                 sums[blocks[begins]] = np.add.reduceat(space[terms], begins)
+            shared = np.zeros((len(sums) + 1, len(items.ids)), np.int32)  # item terms in all blocks before
+            if len(begins):
+                shared[blocks[begins] + 1] = np.add.reduceat(holds[terms], begins, dtype=np.int32)
+            np.cumsum(shared, axis=0, out=shared)
             last = np.zeros(len(sums), bool)
             last[first[1:] - 1] = True  # a window never reaches into the next document
             used = np.unique(np.concatenate([blocks, blocks[~last[blocks - 1]] - 1])) if len(begins) else blocks
@@ -208,6 +219,10 @@ def find_benchmark_items(
                 cosines = (windows @ goals.T) / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-30)
                 at, item = np.nonzero(cosines >= least_cosine)
                 owner = np.searchsorted(first, part[at], side="right") - 1
+                low = np.maximum(first[owner], part[at] - around[item])
+                high = np.minimum(first[owner + 1], part[at] + 2 + around[item])
+                kept = shared[high, item] - shared[low, item] >= least_terms[item]
+                at, item, owner = at[kept], item[kept], owner[kept]
                 for o, b, i, c in zip(owner.tolist(), (part[at] - first[owner]).tolist(), item.tolist(), cosines[at, item].tolist()):
                     near.setdefault(o, []).append((b, i, c))
             out = [(ids[o], items.ids[i], *r) for o, n in near.items() for i, r in judge(texts[o], n).items()]

@@ -47,7 +47,7 @@ class _Known(dict):
 class WordEncoder:
     """Ids as little-endian unsigned 32-bit integers, equal to ``encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, path: str, most: int = 400_000) -> None:
+    def __init__(self, path: str, most: int = 300_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
