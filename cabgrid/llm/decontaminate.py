@@ -35,8 +35,8 @@ def common_length(masks: dict[bytes, int], length: int, words: list[bytes]) -> i
     """Longest common subsequence of ``words`` and a text of ``length`` words given as bit masks of positions."""
     full = (1 << length) - 1
     rows = full
-    for word in words:
-        if hit := rows & masks.get(word, 0):
+    for mask in filter(None, map(masks.get, words)):
+        if hit := rows & mask:
             rows = (rows + hit) | (rows - hit)
     return length - (rows & full).bit_count()
 
@@ -95,6 +95,23 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
 
 
+def _sums(table: np.ndarray, rows: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Sum of ``table[rows]`` over each run of ``rows``; runs are cut into short pieces that are added up side by side."""
+    ends = np.append(begins[1:], len(rows))
+    pieces = -(-(ends - begins) // BLOCK)
+    first = np.cumsum(pieces) - pieces
+    starts = np.repeat(begins, pieces) + BLOCK * (np.arange(pieces.sum()) - np.repeat(first, pieces))
+    sizes = np.minimum(BLOCK, np.repeat(ends, pieces) - starts)
+    order = np.argsort(-sizes, kind="stable")
+    longest, sums = starts[order], np.empty((len(order), table.shape[1]), table.dtype)
+    added = table[rows[longest]]
+    for step in range(1, BLOCK):
+        longest = longest[: np.count_nonzero(sizes > step)]
+        added[: len(longest)] += table[rows[longest + step]]
+    sums[order] = added
+    return np.add.reduceat(sums, first) if len(sums) > len(begins) else sums
+
+
 def latent_space(docs: DataFrame, items: Items, rank: int, text_col: str, seed: int = 42) -> np.ndarray:
     """Latent vector of each term, its inverse document frequency included, from all passages of ``docs``.
 
@@ -112,12 +129,12 @@ def latent_space(docs: DataFrame, items: Items, rank: int, text_col: str, seed:
             if not len(terms):
                 continue
             begins = _runs(blocks)
-            projected = np.add.reduceat(random[terms], begins)
+            projected = _sums(random, terms, begins)
             passage = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(blocks))))
             order = np.lexsort((passage, terms))
             terms, passage = terms[order], passage[order]
             runs = _runs(terms)
-            total[terms[runs]] += np.add.reduceat(projected[passage], runs)
+            total[terms[runs]] += _sums(projected, passage, runs)
             frequency += np.bincount(terms[_runs(terms.astype(np.int64) * len(begins) + passage)], minlength=size)
         seen = np.flatnonzero(frequency)
         out = [pa.array(np.append(seen, -1)), pa.array(np.append(frequency[seen], passages))]
@@ -180,12 +197,22 @@ def find_benchmark_items(
     goals = counts @ space
     goals /= np.maximum(np.linalg.norm(goals, axis=1, keepdims=True), 1e-30)
 
-    holds = (counts.T > 0).astype(np.uint8)
+    term_of, item_of = np.nonzero(counts.T)
+    holders = np.bincount(term_of, minlength=len(items.terms))
+    listed = np.cumsum(holders) - holders
     lengths = np.array([len(t) for t in items.texts])
     around = -(-lengths // BLOCK)  # blocks that an item may reach out of a window
     # A text that has the share ``least_common`` of an item lacks at most the rest, so it has this many of its terms.
     least_terms = np.ceil(counts.sum(axis=1) - (1 - least_common) * lengths - 1e-6)
 
+    def item_terms(terms: np.ndarray, blocks: np.ndarray, size: int) -> np.ndarray:
+        """How many terms of each item stand in each block."""
+        times = holders[terms]
+        before = np.cumsum(times) - times
+        item = item_of[np.repeat(listed[terms] - before, times) + np.arange(times.sum())]
+        cells = np.repeat(blocks, times) * len(items.ids) + item
+        return np.bincount(cells, minlength=size * len(items.ids)).reshape(size, -1)
+
     def judge(words: list[bytes], near: list[tuple[int, int, float]]) -> dict[int, tuple[float, float]]:
         """Best share and cosine of each item, from (block, item, cosine) of a document's candidates."""
         found: dict[int, tuple[float, float]] = {}
@@ -204,11 +231,9 @@ def find_benchmark_items(
             begins = _runs(blocks)
             sums = np.zeros((int(first[-1]) + 1, space.shape[1]), np.float32)
             if len(begins):
-                sums[blocks[begins]] = np.add.reduceat(space[terms], begins)
+                sums[blocks[begins]] = _sums(space, terms, begins)
             shared = np.zeros((len(sums) + 1, len(items.ids)), np.int32)  # item terms in all blocks before
-            if len(begins):
-                shared[blocks[begins] + 1] = np.add.reduceat(holds[terms], begins, dtype=np.int32)
-            np.cumsum(shared, axis=0, out=shared)
+            np.cumsum(item_terms(terms, blocks, len(sums)), axis=0, out=shared[1:])
             last = np.zeros(len(sums), bool)
             last[first[1:] - 1] = True  # a window never reaches into the next document
             used = np.unique(np.concatenate([blocks, blocks[~last[blocks - 1]] - 1])) if len(begins) else blocks
