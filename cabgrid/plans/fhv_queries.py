@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cabgrid.functions.columns import base_id, calendar_date, date_between, month_text
 from cabgrid.sources import tables
@@ -171,3 +172,37 @@ FROM (SELECT dispatching_base_num, CAST(pickup_datetime AS DATE) AS pickup_date,
                   THEN TRY_CAST(substr(dispatching_base_num, 2) AS BIGINT) END AS n
       FROM fhvhv_trips)
 """
+
+
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most high-volume trips under way at once per licence and day, and the earliest moment with that number.
+
+    A trip counts from its pickup to before its dropoff, on every day it touches. Starts and ends of one
+    moment are netted before the running sum, which so sees a row per moment of a day, however many trips there are.
+    """
+    trips = tables.fhvhv(spark, data_dir).where("dropoff_datetime > pickup_datetime")
+    days = F.expr("explode(sequence(CAST(pickup_datetime AS DATE), CAST(dropoff_datetime - INTERVAL '0.000001' SECOND AS DATE)))")
+    parts = trips.select("hvfhs_license_num", "pickup_datetime", "dropoff_datetime", days.alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    start = F.struct(F.greatest("pickup_datetime", midnight).alias("moment"), F.lit(1).alias("change"))
+    end = F.struct(F.col("dropoff_datetime").alias("moment"), F.lit(-1).alias("change"))
+    events = parts.select("hvfhs_license_num", "day", F.inline(F.array(start, end))).where(F.col("moment").cast("date") == F.col("day"))
+    moments = events.groupBy("hvfhs_license_num", "day", "moment").agg(F.sum("change").alias("change"))
+    so_far = F.sum("change").over(Window.partitionBy("hvfhs_license_num", "day").orderBy("moment"))
+    running = moments.withColumn("trips", so_far)
+    return running.groupBy("hvfhs_license_num", "day").agg(F.max("trips").alias("peak_trips"), F.expr("min_by(moment, struct(-trips, moment))").alias("peak_at"))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = """
+WITH parts AS (
+  SELECT hvfhs_license_num, pickup_datetime AS begins, dropoff_datetime AS ends,
+         unnest(generate_series(date_trunc('day', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day
+  FROM fhvhv_trips WHERE dropoff_datetime > pickup_datetime),
+starts AS (SELECT DISTINCT hvfhs_license_num, day, greatest(begins, day) AS moment FROM parts),
+under_way AS (
+  SELECT s.hvfhs_license_num, s.day, s.moment, count(*) AS trips
+  FROM starts s JOIN parts p ON p.hvfhs_license_num IS NOT DISTINCT FROM s.hvfhs_license_num AND p.day = s.day AND p.begins <= s.moment AND p.ends > s.moment
+  GROUP BY ALL)
+SELECT hvfhs_license_num, day::DATE AS day, max(trips) AS peak_trips, arg_min(moment, (-trips, moment)) AS peak_at
+FROM under_way GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cabgrid import schemas
 from cabgrid.functions.columns import is_csv_path, parquet_path
@@ -159,3 +160,37 @@ LEFT JOIN (SELECT split_part(file_path, '/', 3) || '-' || split_part(file_path,
            FROM (SELECT DISTINCT file_path, landed_at FROM trip_files WHERE starts_with(file_path, 'raw/yellow/'))
            GROUP BY 1) l ON l.period = strftime(m, '%Y-%m')
 """
+
+
+def relanded_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that a re-landed file has more or less often than the version before it, trip and refund files alike.
+
+    A trailing carriage return and empty lines don't count. Each version's line counts are added to it and
+    taken off the next one, so versions are compared without joining their lines.
+    """
+    files = tables.trip_files(spark, data_dir).unionByName(tables.read_table(spark, data_dir, "refund_files"))
+    order = Window.partitionBy("file_path").orderBy("landed_at")
+    versions = files.select("file_path", "landed_at").distinct()
+    versions = versions.withColumn("previous", F.lag("landed_at").over(order)).withColumn("next", F.lead("landed_at").over(order))
+    versions = checked_broadcast(versions.where("previous IS NOT NULL OR next IS NOT NULL"), landed_csv.HEADER_BROADCAST_ROWS)
+    lines = files.select("file_path", "landed_at", F.regexp_replace("line", r"\r\z", "").alias("line")).where("line != ''")
+    counts = lines.join(versions, ["file_path", "landed_at"]).groupBy("file_path", "landed_at", "previous", "next", "line").count()
+    own = F.struct("landed_at", F.col("previous").alias("previous_landed_at"), F.col("count").alias("more"))
+    later = F.struct(F.col("next").alias("landed_at"), F.col("landed_at").alias("previous_landed_at"), (-F.col("count")).alias("more"))
+    compared = counts.select("file_path", "line", F.inline(F.array(own, later))).where("landed_at IS NOT NULL AND previous_landed_at IS NOT NULL")
+    changes = compared.groupBy("file_path", "landed_at", "line", "previous_landed_at").agg(F.sum("more").alias("more")).where("more != 0")
+    change = F.when(F.col("more") > 0, "added").otherwise("removed")
+    return changes.select("file_path", "landed_at", "line", "previous_landed_at", change.alias("change"), F.abs("more").alias("copies"))
+
+
+RELANDED_FILE_CHANGES_SQL = r"""
+WITH files AS (SELECT file_path, landed_at, line FROM trip_files UNION ALL SELECT file_path, landed_at, line FROM refund_files),
+versions AS (SELECT file_path, landed_at, lag(landed_at) OVER (PARTITION BY file_path ORDER BY landed_at) AS previous
+             FROM (SELECT DISTINCT file_path, landed_at FROM files)),
+counts AS (SELECT file_path, landed_at, regexp_replace(line, '\r$', '') AS line, count(*) AS n FROM files GROUP BY ALL HAVING regexp_replace(line, '\r$', '') != ''),
+newer AS (SELECT c.file_path, v.landed_at, v.previous, c.line, c.n FROM counts c JOIN versions v USING (file_path, landed_at) WHERE v.previous IS NOT NULL),
+older AS (SELECT c.file_path, v.landed_at, v.previous, c.line, c.n FROM counts c JOIN versions v ON c.file_path = v.file_path AND c.landed_at = v.previous)
+SELECT file_path, landed_at, line, previous AS previous_landed_at,
+       CASE WHEN coalesce(a.n, 0) > coalesce(b.n, 0) THEN 'added' ELSE 'removed' END AS change, abs(coalesce(a.n, 0) - coalesce(b.n, 0)) AS copies
+FROM newer a FULL JOIN older b USING (file_path, landed_at, previous, line) WHERE coalesce(a.n, 0) != coalesce(b.n, 0)
+"""

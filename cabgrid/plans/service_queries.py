@@ -11,7 +11,7 @@ from cabgrid.operators.dimension import checked_broadcast, with_zone
 from cabgrid.operators.unify import SERVICES, unified_trips
 from cabgrid.sources import tables
 
-__all__ = ["unified_trips", "trips_per_month", "borough_monthly_trips", "late_trip_rows", "duplicate_trip_rows"]
+__all__ = ["unified_trips", "trips_per_month", "borough_monthly_trips", "late_trip_rows", "duplicate_trip_rows", "zone_travel_times"]
 
 
 def _unified_sql() -> str:
@@ -121,3 +121,32 @@ DUPLICATE_TRIP_ROWS_SQL = "\nUNION ALL\n".join(
 FROM (SELECT *, count(*) AS c FROM {schemas.SERVICE_TABLES[s]} GROUP BY ALL) GROUP BY source_file"""
     for s in SERVICES
 )
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the travel seconds between every two zones, over all services.
+
+    Trips that don't end after they begin, or lack a known zone at either end, are left out. Equal travel
+    times of a pair are counted first, so a busy pair reaches the exact percentiles as few rows.
+    """
+    trips = unified_trips(spark, data_dir).where("dropoff_datetime > pickup_datetime")
+    seconds = F.expr("CAST(CAST(dropoff_datetime - pickup_datetime AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
+    times = trips.groupBy("PULocationID", "DOLocationID", seconds.alias("seconds")).agg(F.count("*").alias("trips"))
+    pairs = times.groupBy("PULocationID", "DOLocationID").agg(
+        F.sum("trips").alias("trips"), F.percentile("seconds", [0.5, 0.9], F.col("trips")).alias("at")
+    )
+    zones = checked_broadcast(tables.zones(spark, data_dir))
+    named = with_zone(with_zone(pairs, zones, "PULocationID", "pu", columns=("Zone",)), zones, "DOLocationID", "do", columns=("Zone",))
+    return named.select(
+        "PULocationID", "DOLocationID", F.col("pu_Zone").alias("pickup_zone"), F.col("do_Zone").alias("dropoff_zone"),
+        "trips", F.col("at")[0].alias("median_seconds"), F.col("at")[1].alias("p90_seconds"),
+    )
+
+
+ZONE_TRAVEL_TIMES_SQL = f"""
+SELECT PULocationID, DOLocationID, any_value(p.Zone) AS pickup_zone, any_value(d.Zone) AS dropoff_zone, count(*) AS trips,
+       quantile_cont(epoch_us(dropoff_datetime) / 1e6 - epoch_us(pickup_datetime) / 1e6, 0.5) AS median_seconds,
+       quantile_cont(epoch_us(dropoff_datetime) / 1e6 - epoch_us(pickup_datetime) / 1e6, 0.9) AS p90_seconds
+FROM ({UNIFIED_TRIPS_SQL}) u JOIN taxi_zones p ON p.LocationID = PULocationID JOIN taxi_zones d ON d.LocationID = DOLocationID
+WHERE dropoff_datetime > pickup_datetime GROUP BY 1, 2
+"""

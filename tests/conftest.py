@@ -10,7 +10,7 @@ import pytest
 
 from cabgrid.session import build_session
 
-TABLES = ["yellow_trips", "green_trips", "fhvhv_trips", "fhv_trips", "taxi_zones", "trip_files", "launch_docs"]
+TABLES = ["yellow_trips", "green_trips", "fhvhv_trips", "fhv_trips", "taxi_zones", "trip_files", "refund_files", "launch_docs"]
 
 
 def data_root() -> str:

@@ -41,6 +41,9 @@ CASES = [
     (service_queries.borough_monthly_trips, service_queries.BOROUGH_MONTHLY_TRIPS_SQL, False),
     (service_queries.late_trip_rows, service_queries.LATE_TRIP_ROWS_SQL, False),
     (service_queries.duplicate_trip_rows, service_queries.DUPLICATE_TRIP_ROWS_SQL, False),
+    (service_queries.zone_travel_times, service_queries.ZONE_TRAVEL_TIMES_SQL, False),
+    (fhv_queries.peak_trips_under_way, fhv_queries.PEAK_TRIPS_UNDER_WAY_SQL, False),
+    (raw_files.relanded_file_changes, raw_files.RELANDED_FILE_CHANGES_SQL, False),
     (models.model_first, models.MODEL_FIRST_SQL, False),
     (models.model_first_not_null, models.MODEL_FIRST_NOT_NULL_SQL, False),
     (models.model_second, models.MODEL_SECOND_SQL, False),
