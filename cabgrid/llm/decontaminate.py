@@ -3,7 +3,7 @@
 Items and passages of all documents are TF-IDF vectors over the items' terms. A randomised SVD of all
 passages gives the latent space: each task multiplies its passages with a random matrix, and the sums give
 singular vectors without a second pass (Nyström). Windows over every document that are near an item there
-are candidates; the longest common subsequence with the item, and with its answer, decides.
+are candidates; the longest common subsequence with the item, and with its answer if it has one, decides.
 """
 
 from __future__ import annotations
@@ -166,7 +166,6 @@ def find_benchmark_items(
     least_cosine: float = 0.2,
     least_common: float = 0.6,
     least_answer: float = 0.5,
-    answer_words: int = 5,
     most_bytes: int = 64 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -176,8 +175,8 @@ def find_benchmark_items(
     """``doc_id``, ``item_id``, ``common`` and ``cosine`` for every document and item it contains, whole texts.
 
     A window near an item is compared with it word by word: ``common`` is the share of the item's words in
-    their order, of the best window. The answer must be there too, to ``least_answer``; items without an
-    answer column are answered by their last ``answer_words`` words. Null and empty texts contain nothing;
+    their order, of the best window. Where the benchmark has an answer column, an item's answer must be there
+    too, to ``least_answer``; without an answer ``common`` decides. Null and empty texts contain nothing;
     items without words are found nowhere. Repeated rows give repeated results. Other columns are not read.
 
     Every task holds the items, so they may have ``most_bytes`` bytes at most; larger sets come in parts.
@@ -191,7 +190,7 @@ def find_benchmark_items(
     schema = "doc_id long, item_id long, common double, cosine double"
     if not rows:
         return docs.sparkSession.createDataFrame([], schema)
-    items = Items([r[0] for r in rows], [r[1] for r in rows], [r[2] or r[1][-answer_words:] for r in rows])
+    items = Items([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
     space = latent_space(docs, items, rank, text_col).astype(np.float32)
     counts = items.counts()
     goals = counts @ space
@@ -220,7 +219,7 @@ def find_benchmark_items(
             length, own = len(items.texts[item]), items.answers[item]
             part = words[max(0, block * BLOCK - length) : (block + 2) * BLOCK + length]
             common = common_length(items.masks[item], length, part) / length
-            if common >= least_common and common_length(items.answer_masks[item], len(own), part) >= least_answer * len(own):
+            if common >= least_common and (not own or common_length(items.answer_masks[item], len(own), part) >= least_answer * len(own)):
                 found[item] = max(found.get(item, (0.0, 0.0)), (common, cosine))
         return found
 

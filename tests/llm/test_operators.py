@@ -194,3 +194,12 @@ def test_benchmark_items(spark, none):
     got = decontaminate.find_benchmark_items(docs, benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in got) == [(1, 7), (2, 3)]
     assert decontaminate.find_benchmark_items(none, benchmark).count() == 0
+
+
+def test_benchmark_items_cut_short(spark):
+    items = [(i, prose(500 + i, 59), prose(700 + i, 4)) for i in range(30)]
+    begun = " ".join(items[7][1].split()[:-5])
+    docs = spark.createDataFrame([(0, prose(1, 90) + " " + begun + " " + prose(2, 50)), (1, begun + " " + items[7][2])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()) == [(0, 7), (1, 7)]
+    assert [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, benchmark, answer_col="answer").collect()] == [(1, 7)]
