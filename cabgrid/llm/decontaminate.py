@@ -8,6 +8,7 @@ are candidates; the longest common subsequence with the item, and with its answe
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -18,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.llm.batches import by_size
+from cabgrid.llm.files import new_folder
 
 SLICE = 1 << 20  # bytes of text that a task takes apart at once
+CELLS = 1 << 22  # of a table of blocks by items that a task fills at once
 BLOCK = 16  # words; a window is two blocks and begins at every block
 _MARKS = bytes(i for i in range(33, 127) if not chr(i).isalnum())
 _TABLE = bytes.maketrans(_MARKS, b" " * len(_MARKS))
+_GAP = re.compile(b"[\\s" + re.escape(_MARKS) + b"]")
+FOUND = "doc_id long, item_id long, common double, cosine double"
 
 
 def terms_of(text: bytes | None) -> list[bytes]:
@@ -31,6 +35,31 @@ def terms_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TABLE).lower().split()
 
 
+def slices(texts: pa.Array, reach: int = 0) -> Iterator[tuple[list[int], list[list[bytes]]]]:
+    """Rows and words of all texts, about ``SLICE`` bytes at a time; a longer text comes in several pieces.
+
+    Each piece begins with at least the last ``reach`` words of the one before, at the beginning of a block.
+    """
+    rows, pieces, held = [], [], 0
+    for row, text in enumerate(texts):
+        data, begin, words = text.as_py() or b"", 0, []
+        while True:
+            cut = _GAP.search(data, begin + SLICE) if len(data) - begin > SLICE else None
+            end = cut.start() if cut else len(data)
+            words = words + terms_of(data[begin:end])
+            rows.append(row)
+            pieces.append(words)
+            held += end - begin
+            if held >= SLICE:
+                yield rows, pieces
+                rows, pieces, held = [], [], 0
+            if end == len(data):
+                break
+            begin, words = end, words[max(0, len(words) - reach) // BLOCK * BLOCK :]
+    if rows:
+        yield rows, pieces
+
+
 def common_length(masks: dict[bytes, int], length: int, words: list[bytes]) -> int:
     """Longest common subsequence of ``words`` and a text of ``length`` words given as bit masks of positions."""
     full = (1 << length) - 1
@@ -70,13 +99,10 @@ class Items:
         self.masks = [positions(t) for t in self.texts]
         self.answer_masks = [positions(t) for t in self.answers]
 
-    def counts(self) -> np.ndarray:
-        out = np.zeros((len(self.texts), len(self.terms)), np.float32)
-        for row, text in zip(out, self.texts):
-            for word in text:
-                if word in self.terms:
-                    row[self.terms[word]] += 1
-        return out
+    def known(self) -> tuple[np.ndarray, np.ndarray]:
+        """Item and term of every word that is a term, item by item; every item has some."""
+        found = [[self.terms[w] for w in t if w in self.terms] for t in self.texts]
+        return np.repeat(np.arange(len(found)), list(map(len, found))), np.concatenate(found).astype(np.int64)
 
 
 def _located(terms: dict[bytes, int], texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,8 +149,8 @@ def latent_space(docs: DataFrame, items: Items, rank: int, text_col: str, seed:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, frequency, passages = np.zeros((size, rank)), np.zeros(size, np.int64), 0
-        for batch in (part for whole in batches for part in by_size(whole, 0, SLICE)):
-            terms, blocks, first = _located(items.terms, [terms_of(t) for t in batch.column(0).to_pylist()])
+        for _, pieces in (part for batch in batches for part in slices(batch.column(0))):
+            terms, blocks, first = _located(items.terms, pieces)
             passages += int(first[-1])
             if not len(terms):
                 continue
@@ -166,7 +192,7 @@ def find_benchmark_items(
     least_cosine: float = 0.2,
     least_common: float = 0.6,
     least_answer: float = 0.5,
-    most_bytes: int = 64 << 20,
+    part_bytes: int = 1 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -179,41 +205,67 @@ def find_benchmark_items(
     too, to ``least_answer``; without an answer ``common`` decides. Null and empty texts contain nothing;
     items without words are found nowhere. Repeated rows give repeated results. Other columns are not read.
 
-    Every task holds the items, so they may have ``most_bytes`` bytes at most; larger sets come in parts.
+    Every task holds the items it looks for, so a benchmark is searched for in parts of about ``part_bytes``
+    bytes, each in two passes over ``docs``.
     """
-    size = benchmark.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    if size > most_bytes:
-        raise ValueError(f"the benchmark has {size} bytes; search for it in parts of {most_bytes}")
+    spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "benchmark")
     answer = F.encode(answer_col, "UTF-8") if answer_col else F.lit(None).cast("binary")
-    rows = [(i, terms_of(t), terms_of(a)) for i, t, a in benchmark.select(item_col, F.encode(text_col, "UTF-8"), answer).distinct().collect()]
-    rows = sorted(r for r in rows if r[1] and r[0] is not None)
-    schema = "doc_id long, item_id long, common double, cosine double"
-    if not rows:
-        return docs.sparkSession.createDataFrame([], schema)
-    items = Items([r[0] for r in rows], [r[1] for r in rows], [r[2] for r in rows])
+    rows = benchmark.select(F.col(item_col).cast("long").alias("item"), F.encode(text_col, "UTF-8").alias("text"), answer.alias("answer"))
+    rows = rows.where("item IS NOT NULL").distinct()
+    size = rows.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()[0] or 0
+    parts = -(-size // part_bytes)
+    if parts > 1:
+        rows.withColumn("part", F.pmod(F.xxhash64("item", "text"), F.lit(parts))).write.partitionBy("part").parquet(f"{folder}/items")
+        rows = spark.read.parquet(f"{folder}/items")
+    found = spark.createDataFrame([], FOUND)
+    for part in range(parts):
+        own = rows.where(F.col("part") == part) if parts > 1 else rows
+        held = sorted((i, terms_of(t), terms_of(a)) for i, t, a in own.select("item", "text", "answer").collect())
+        held = [r for r in held if r[1]]
+        if not held:
+            continue
+        items = Items([r[0] for r in held], [r[1] for r in held], [r[2] for r in held])
+        found = _search(docs, items, rank, least_cosine, least_common, least_answer, id_col, text_col)
+        if parts > 1:
+            found.write.mode("append").parquet(f"{folder}/found")
+            found = spark.read.schema(FOUND).parquet(f"{folder}/found")
+    return found
+
+
+def _search(docs: DataFrame, items: Items, rank: int, least_cosine: float, least_common: float, least_answer: float, id_col: str, text_col: str) -> DataFrame:
+    """Where ``items`` stand in ``docs``."""
     space = latent_space(docs, items, rank, text_col).astype(np.float32)
-    counts = items.counts()
-    goals = counts @ space
+    item, term = items.known()
+    goals = _sums(space, term, _runs(item))
     goals /= np.maximum(np.linalg.norm(goals, axis=1, keepdims=True), 1e-30)
 
-    term_of, item_of = np.nonzero(counts.T)
-    holders = np.bincount(term_of, minlength=len(items.terms))
-    listed = np.cumsum(holders) - holders
     lengths = np.array([len(t) for t in items.texts])
     around = -(-lengths // BLOCK)  # blocks that an item may reach out of a window
     # A text that has the share ``least_common`` of an item lacks at most the rest, so it has this many of its terms.
-    least_terms = np.ceil(counts.sum(axis=1) - (1 - least_common) * lengths - 1e-6)
-
-    def item_terms(terms: np.ndarray, blocks: np.ndarray, size: int) -> np.ndarray:
-        """How many terms of each item stand in each block."""
-        times = holders[terms]
-        before = np.cumsum(times) - times
-        item = item_of[np.repeat(listed[terms] - before, times) + np.arange(times.sum())]
-        cells = np.repeat(blocks, times) * len(items.ids) + item
-        return np.bincount(cells, minlength=size * len(items.ids)).reshape(size, -1)
+    least_terms = np.ceil(np.bincount(item) - (1 - least_common) * lengths - 1e-6)
+    # A piece that holds a window with all that is compared around it gives the same result as the whole text.
+    reach = 2 * int(lengths.max()) + 6 * BLOCK
+    item_of, term_of = np.divmod(np.unique(item * len(items.terms) + term), len(items.terms))
+
+    def item_terms(terms: np.ndarray, blocks: np.ndarray, size: int, low: int, high: int) -> np.ndarray:
+        """How many terms of each item from ``low`` to ``high`` stand in all blocks before each block."""
+        listing = slice(*np.searchsorted(item_of, (low, high)))
+        order = np.argsort(term_of[listing], kind="stable")
+        holder = item_of[listing][order] - low
+        holders = np.bincount(term_of[listing], minlength=len(items.terms))
+        listed, times = np.cumsum(holders) - holders, holders[terms]
+        out = np.zeros((size + 1) * (high - low), np.int32)
+        rounds = np.cumsum(times) // CELLS
+        for begin, end in zip(_runs(rounds), np.append(_runs(rounds)[1:], len(rounds))):
+            n, at = times[begin:end], listed[terms[begin:end]]
+            before = np.cumsum(n) - n
+            cells = np.repeat((blocks[begin:end] + 1) * (high - low), n) + holder[np.repeat(at - before, n) + np.arange(n.sum())]
+            out += np.bincount(cells, minlength=len(out)).astype(np.int32)
+        table = out.reshape(size + 1, -1)
+        return np.cumsum(table, axis=0, dtype=np.int32, out=table)
 
     def judge(words: list[bytes], near: list[tuple[int, int, float]]) -> dict[int, tuple[float, float]]:
-        """Best share and cosine of each item, from (block, item, cosine) of a document's candidates."""
+        """Best share and cosine of each item, from (block, item, cosine) of a piece's candidates."""
         found: dict[int, tuple[float, float]] = {}
         for block, item, cosine in near:
             length, own = len(items.texts[item]), items.answers[item]
@@ -223,36 +275,49 @@ def find_benchmark_items(
                 found[item] = max(found.get(item, (0.0, 0.0)), (common, cosine))
         return found
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in by_size(whole, 1, SLICE)):
-            ids, texts = batch.column(0).to_pylist(), [terms_of(t) for t in batch.column(1).to_pylist()]
-            terms, blocks, first = _located(items.terms, texts)
-            begins = _runs(blocks)
-            sums = np.zeros((int(first[-1]) + 1, space.shape[1]), np.float32)
-            if len(begins):
-                sums[blocks[begins]] = _sums(space, terms, begins)
-            shared = np.zeros((len(sums) + 1, len(items.ids)), np.int32)  # item terms in all blocks before
-            np.cumsum(item_terms(terms, blocks, len(sums)), axis=0, out=shared[1:])
-            last = np.zeros(len(sums), bool)
-            last[first[1:] - 1] = True  # a window never reaches into the next document
-            used = np.unique(np.concatenate([blocks, blocks[~last[blocks - 1]] - 1])) if len(begins) else blocks
-            used = used[used >= 0]
+    def search(texts: list[list[bytes]]) -> Iterator[tuple[int, int, tuple[float, float]]]:
+        """Piece, item, and best share and cosine; a few items at a time where there are many blocks."""
+        terms, blocks, first = _located(items.terms, texts)
+        begins = _runs(blocks)
+        if not len(begins):
+            return
+        sums = np.zeros((int(first[-1]) + 1, space.shape[1]), np.float32)
+        sums[blocks[begins]] = _sums(space, terms, begins)
+        last = np.zeros(len(sums), bool)
+        last[first[1:] - 1] = True  # a window never reaches into the next piece
+        used = np.unique(np.concatenate([blocks, blocks[~last[blocks - 1]] - 1]))
+        used = used[used >= 0]
+        windows = sums[used] + np.where(last[used], 0, 1)[:, None] * sums[used + 1]
+        norms = np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-30)
+        step = max(1, CELLS // len(sums))
+        for low in range(0, len(items.ids), step):
+            high = min(low + step, len(items.ids))
+            shared = item_terms(terms, blocks, len(sums), low, high)
+            cosines = (windows @ goals[low:high].T) / norms
+            at, item = np.nonzero(cosines >= least_cosine)
+            owner = np.searchsorted(first, used[at], side="right") - 1
+            begin = np.maximum(first[owner], used[at] - around[low + item])
+            end = np.minimum(first[owner + 1], used[at] + 2 + around[low + item])
+            kept = shared[end, item] - shared[begin, item] >= least_terms[low + item]
+            at, item, owner = at[kept], item[kept], owner[kept]
             near: dict[int, list[tuple[int, int, float]]] = {}
-            for part in np.array_split(used, len(used) // 20_000 + 1):
-                windows = sums[part] + np.where(last[part], 0, 1)[:, None] * sums[part + 1]
-                cosines = (windows @ goals.T) / np.maximum(np.linalg.norm(windows, axis=1, keepdims=True), 1e-30)
-                at, item = np.nonzero(cosines >= least_cosine)
-                owner = np.searchsorted(first, part[at], side="right") - 1
-                low = np.maximum(first[owner], part[at] - around[item])
-                high = np.minimum(first[owner + 1], part[at] + 2 + around[item])
-                kept = shared[high, item] - shared[low, item] >= least_terms[item]
-                at, item, owner = at[kept], item[kept], owner[kept]
-                for o, b, i, c in zip(owner.tolist(), (part[at] - first[owner]).tolist(), item.tolist(), cosines[at, item].tolist()):
-                    near.setdefault(o, []).append((b, i, c))
-            out = [(ids[o], items.ids[i], *r) for o, n in near.items() for i, r in judge(texts[o], n).items()]
+            for o, b, i, c in zip(owner.tolist(), (used[at] - first[owner]).tolist(), (low + item).tolist(), cosines[at, item].tolist()):
+                near.setdefault(o, []).append((b, i, c))
+            for o, n in near.items():
+                for i, best in judge(texts[o], n).items():
+                    yield o, i, best
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: dict[tuple[int, int], tuple[float, float]] = {}
+            for rows, pieces in slices(batch.column(1), reach):
+                for piece, item, best in search(pieces):
+                    key = rows[piece], item
+                    found[key] = max(found.get(key, best), best)
+            out = [(batch.column(0)[row].as_py(), items.ids[item], *best) for (row, item), best in found.items()]
             columns = list(zip(*out)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["doc_id", "item_id", "common", "cosine"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(text_col, "UTF-8").alias("text"))
-    return texts.mapInArrow(task, schema)
+    return texts.mapInArrow(task, FOUND)

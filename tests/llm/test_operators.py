@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -203,3 +204,30 @@ def test_benchmark_items_cut_short(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     assert sorted((r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, benchmark).collect()) == [(0, 7), (1, 7)]
     assert [(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, benchmark, answer_col="answer").collect()] == [(1, 7)]
+
+
+def test_benchmark_in_parts_and_long_documents(spark):
+    """Every item is found in every text, also where a long text is taken apart."""
+    items = [(i, prose(500 + i, 40)) for i in range(30)]
+    filler = prose(1, 60_000)
+    cut = filler.index(" ", decontaminate.SLICE // 4)
+    long = (filler[:cut] + " ") * 4
+    long = long[: decontaminate.SLICE - 120] + " " + items[7][1] + " " + filler + " " + items[8][1]
+    docs = spark.createDataFrame([(0, long), (1, items[3][1]), (2, items[29][1]), (None, items[0][1])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    want = [(0, 7), (0, 8), (1, 3), (2, 29), (None, 0)]
+    for size in (1 << 20, 2000):
+        found = decontaminate.find_benchmark_items(docs, benchmark, part_bytes=size).collect()
+        assert sorted(((r.doc_id, r.item_id) for r in found), key=str) == want and all(r.common == 1 for r in found)
+
+
+def test_pieces_of_a_text_overlap(monkeypatch):
+    monkeypatch.setattr(decontaminate, "SLICE", 1000)
+    words = prose(1, 1000).encode().split()
+    pieces = [p for _, part in decontaminate.slices(pa.array([b",".join(words)]), 100) for p in part]
+    end = 0
+    for piece in pieces:
+        start = next(i for i in range(0, len(words), decontaminate.BLOCK) if words[i : i + len(piece)] == piece)
+        assert start <= max(0, end - 100)
+        end = start + len(piece)
+    assert end == len(words) and len(pieces) > 5
