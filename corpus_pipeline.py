@@ -13,27 +13,43 @@ from cabgrid.llm import decontaminate, mixing, quality, simhash, token_files
 from cabgrid.llm.files import new_folder
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``, which is written first so that Spark knows its size for the join."""
-    folder = new_folder(docs.sparkSession, "dropped")
-    dropped.select(F.col("doc_id")).distinct().write.parquet(folder)
-    return docs.join(docs.sparkSession.read.parquet(folder), "doc_id", "left_anti").select(docs.columns)
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row, since ids may be null or repeat; written, so that it stays the same."""
+    folder = new_folder(docs.sparkSession, "rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without the numbers in ``dropped``, which is written first so that Spark knows its size for the join."""
+    folder = new_folder(rows.sparkSession, "dropped")
+    dropped.toDF(ROW).distinct().write.parquet(folder)
+    return rows.join(rows.sparkSession.read.parquet(folder), ROW, "left_anti").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return _without(docs, quality.score_quality(docs, model).where("predicted = 0"))
+    rows = _numbered(docs)
+    return _without(rows, quality.score_quality(rows, model, id_col=ROW).where("predicted = 0").select("doc_id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    return _without(docs, simhash.near_duplicate_groups(docs).where("doc_id != component_id"))
+    """One document of each near-duplicate group: the one with the smallest id, or without id if none has one."""
+    rows = _numbered(docs)
+    groups = simhash.near_duplicate_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(place)[ROW].alias(ROW))
+    return _without(rows, rows.select(ROW).join(kept, ROW, "left_anti"))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _without(docs, decontaminate.find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")))
+    rows = _numbered(docs)
+    return _without(rows, decontaminate.find_benchmark_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=ROW).select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
