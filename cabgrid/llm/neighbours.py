@@ -1,6 +1,6 @@
 """Approximate nearest neighbours: a hierarchical navigable small-world graph per shard.
 
-Vectors are dealt to shards of bounded size. A task builds the graph of its shard in flat arrays, then the
+Vectors of each length are dealt to shards of bounded size. A task builds the graph of its shard in flat arrays, then the
 queries pass by it, and each query's best rows of all shards are merged. Equal vectors are one node that
 carries its smallest ids, so copies neither crowd the graph nor hide each other.
 """
@@ -135,28 +135,30 @@ def nearest_neighbours(
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query.
 
     Queries are the rows whose id is divisible by ``query_step``; candidates are all rows but the query's
-    own. ``score`` is the cosine of the original vectors in double precision; ties go to the smaller id.
-    Vectors that are null, empty or zero, hold a null or a non-finite component, or are shorter than the
-    longest take no part, nor do rows without id. Rows that repeat both id and vector count once.
+    own that have a vector of the same length. ``score`` is the cosine of the original vectors in double
+    precision; ties go to the smaller id. Vectors that are null, empty or zero, or hold a null or a non-finite
+    component take no part, nor do rows without id. Rows that repeat both id and vector count once.
     An empty table gives an empty result.
     """
     spark, folder = vectors.sparkSession, new_folder(vectors.sparkSession, "neighbours")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = rows.where(F.col("id").isNotNull() & sound)
-    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
-    rows = rows.where(F.size("vector") == longest).dropDuplicates(["id", "vector"])
+    rows = rows.where(F.col("id").isNotNull() & sound).dropDuplicates(["id", "vector"])
 
     order = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = rows.withColumn("place", order).where(F.col("place") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     nodes.write.parquet(f"{folder}/nodes")
     nodes = spark.read.parquet(f"{folder}/nodes")
-    shards = max(1, math.ceil(nodes.count() / shard_rows))
-    shard = F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard")
-    queries = rows.where(F.pmod("id", F.lit(query_step)) == 0).select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), F.array("id").alias("ids"), "vector"
+    plan, shards = [], 0
+    for length, count in sorted(nodes.groupBy(F.size("vector")).count().collect()):
+        plan.append((length, shards, math.ceil(count / shard_rows)))
+        shards += plan[-1][2]
+    lengths = F.broadcast(spark.createDataFrame(plan, "length int, first int, parts int"))
+    shard = (F.col("first") + F.pmod(F.xxhash64("vector"), "parts")).cast("int").alias("shard")
+    queries = rows.where(F.pmod("id", F.lit(query_step)) == 0).join(lengths, F.size("vector") == F.col("length")).select(
+        F.explode(F.sequence("first", F.expr("first + parts - 1"))).alias("shard"), F.lit(True).alias("asks"), F.array("id").alias("ids"), "vector"
     )
-    dealt = nodes.select(shard, F.lit(False).alias("asks"), "ids", "vector").union(queries)
+    dealt = nodes.join(lengths, F.size("vector") == F.col("length")).select(shard, F.lit(False).alias("asks"), "ids", "vector").union(queries)
 
     def answers(graph: SmallWorld, ids: list[list[int]], held: np.ndarray, asked: list[int], queries: np.ndarray) -> pa.RecordBatch:
         lengths, out = np.linalg.norm(held, axis=1), []
@@ -191,6 +193,6 @@ def nearest_neighbours(
                         graph = SmallWorld(units, degree, breadth)
                     yield answers(graph, ids, held, piece.column(2).flatten().to_pylist(), _matrix(piece.column(3)))
 
-    found = dealt.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "asks").mapInArrow(task, "query_id long, vec_id long, score double")
+    found = dealt.repartitionByRange(max(1, shards), "shard").sortWithinPartitions("shard", "asks").mapInArrow(task, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.distinct().withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

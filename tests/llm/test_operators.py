@@ -150,6 +150,13 @@ def test_neighbours(spark):
     assert len(got) == 60 and hits >= 54
 
 
+def test_neighbours_within_each_length(spark):
+    rows = [(i, [1.0, float(i), -1.0]) for i in range(20)] + [(50, [1.0, 2.0, 3.0, 4.0]), (51, [1.0, 2.0, 3.0, 5.0]), (100, [1.0] * 5)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), shard_rows=8).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [*((0, i, i) for i in range(1, 6)), (50, 1, 51)]
+    assert neighbours.nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
 def test_archives_round_trip_at_any_split(spark):
     html = ["<p>a</p>", "<p>b</p>", "<p>a</p>", None, "", "<p>é" * 5000, "<p>a</p>"]
     pages = spark.createDataFrame([(i, f"http://x.example/{i} y", h) for i, h in enumerate(html)], "page_id long, url string, html string")
