@@ -109,8 +109,9 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_passages: int = 32, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AttentionModel:
     """Learn from at most ``sample`` labelled documents, drawn by hash among those not held out.
 
-    Only learning looks at ``most_passages`` passages of a document, evenly spaced; scoring reads all. Null
-    labels don't count. Without any labelled document the model stays as it was drawn.
+    Only learning looks at ``most_passages`` passages of a document, evenly spaced; scoring reads all. Of rows
+    that repeat an id, the one with the smallest text hash is learned from. Null labels don't count.
+    Without any labelled document the model stays as it was drawn.
     """
     known = labels.where(F.col(label_col).isNotNull() & ~held_out(F.col(id_col))).groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).alias("label"))
     drawn = known.orderBy(F.xxhash64("labelled"), "labelled").limit(sample)
@@ -126,7 +127,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_pas
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["doc_id", "label", "counts"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(text_col, "UTF-8").alias("text"))
-    chosen = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["labelled"]).select("doc_id", F.col("label").cast("double").alias("label"), "text")
+    found = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["labelled"]).groupBy("doc_id", F.col("label").cast("double").alias("label"))
+    chosen = found.agg(F.min(F.struct(F.xxhash64("text"), "text"))["text"].alias("text"))
     rows = sorted(chosen.mapInArrow(task, "doc_id long, label double, counts binary").collect())
     bags = [np.frombuffer(r["counts"], "<u2").reshape(-1, PAIRS) for r in rows]
     return AttentionModel().fit(bags, np.array([r["label"] for r in rows]))

@@ -134,6 +134,15 @@ def test_quality_learns_from_labels(spark):
     assert sum(r.predicted == int(r.doc_id % 3 != 0) for r in held) >= 0.95 * len(held)
 
 
+def test_quality_learns_once_from_each_id(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality.AttentionModel, "fit", lambda self, bags, labels: learned.append((bags, labels)) or self)
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5][:3]
+    docs = [(ids[0], prose(i, 50)) for i in range(30)] + [(ids[1], "short"), (ids[1], "short"), (ids[2], "text")]
+    quality.fit_quality(spark.createDataFrame(docs, "doc_id long, text string").repartition(4), spark.createDataFrame([(i, 1) for i in ids], "doc_id long, quality int"))
+    assert [len(bags) for bags, _ in learned] == [3]
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((600, 8)).astype(np.float32)
