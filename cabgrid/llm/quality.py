@@ -14,7 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.llm.files import new_folder
+
 PASSAGE = 512  # bytes
+PIECE = 4096 * PASSAGE  # bytes of text that are counted at once
 PAIRS = 512  # kinds of byte pairs told apart
 
 
@@ -106,11 +109,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_passages: int = 32, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AttentionModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_passages: int = 1 << 15, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> AttentionModel:
     """Learn from at most ``sample`` labelled documents, drawn by hash among those not held out.
 
-    Only learning looks at ``most_passages`` passages of a document, evenly spaced; scoring reads all. Of rows
-    that repeat an id, the one with the smallest text hash is learned from. Null labels don't count.
+    Documents are learned from whole. The driver holds ``most_passages`` passages at most, so documents that no
+    longer fit are passed over. Of rows that repeat an id, the one with the smallest text hash is learned from.
+    Null labels don't count.
     Without any labelled document the model stays as it was drawn.
     """
     known = labels.where(F.col(label_col).isNotNull() & ~held_out(F.col(id_col))).groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).alias("label"))
@@ -121,15 +125,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_pas
             out = []
             for text in batch.column(2).to_pylist():
                 data = pad(text)
-                passages = len(data) // PASSAGE
-                chosen = np.unique(np.linspace(0, passages - 1, most_passages).astype(int)) if passages > most_passages else range(passages)
-                out.append(passage_counts(b"".join(data[i * PASSAGE : (i + 1) * PASSAGE] for i in chosen)).astype("<u2").tobytes())
+                out.append(b"".join(passage_counts(data[i : i + PIECE]).astype("<u2").tobytes() for i in range(0, len(data), PIECE)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.binary())], ["doc_id", "label", "counts"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.encode(text_col, "UTF-8").alias("text"))
     found = texts.join(F.broadcast(drawn), texts["doc_id"] == drawn["labelled"]).groupBy("doc_id", F.col("label").cast("double").alias("label"))
     chosen = found.agg(F.min(F.struct(F.xxhash64("text"), "text"))["text"].alias("text"))
-    rows = sorted(chosen.mapInArrow(task, "doc_id long, label double, counts binary").collect())
+    folder = new_folder(docs.sparkSession, "learned")
+    chosen.write.parquet(folder)
+    chosen, fitting = docs.sparkSession.read.parquet(folder), []
+    for doc_id, size in chosen.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0))).collect():
+        passages = max(1, -(-size // PASSAGE))
+        if passages <= most_passages:
+            fitting.append(doc_id)
+            most_passages -= passages
+    rows = sorted(chosen.where(F.col("doc_id").isin(fitting)).mapInArrow(task, "doc_id long, label double, counts binary").collect())
     bags = [np.frombuffer(r["counts"], "<u2").reshape(-1, PAIRS) for r in rows]
     return AttentionModel().fit(bags, np.array([r["label"] for r in rows]))
 
@@ -141,7 +151,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, threshold: float = 0.3
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, most = model.p["encode"].shape[1], 4096 * PASSAGE
+        width = model.p["encode"].shape[1]
         for batch in batches:
             sums, weights = np.zeros((len(batch), width)), np.zeros(len(batch))
 
@@ -154,11 +164,11 @@ def score_quality(docs: DataFrame, model: AttentionModel, threshold: float = 0.3
             parts, owners, held = [], [], 0
             for i, text in enumerate(batch.column(1).to_pylist()):
                 data = pad(text)
-                for begin in range(0, len(data), most):
-                    parts.append(data[begin : begin + most])
+                for begin in range(0, len(data), PIECE):
+                    parts.append(data[begin : begin + PIECE])
                     owners.append(i)
                     held += len(parts[-1])
-                    if held >= most:
+                    if held >= PIECE:
                         add(parts, owners)
                         parts, owners, held = [], [], 0
             if parts:

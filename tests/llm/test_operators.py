@@ -143,6 +143,17 @@ def test_quality_learns_once_from_each_id(spark, monkeypatch):
     assert [len(bags) for bags, _ in learned] == [3]
 
 
+def test_quality_learns_from_whole_documents(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(quality.AttentionModel, "fit", lambda self, bags, labels: learned.append([len(b) for b in bags]) or self)
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5][:3]
+    docs = spark.createDataFrame([(i, "x" * quality.PASSAGE * n) for i, n in zip(ids, (1, 90, 5000))], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in ids], "doc_id long, quality int")
+    quality.fit_quality(docs, labels)
+    quality.fit_quality(docs, labels, most_passages=100)
+    assert learned == [[1, 90, 5000], [1, 90]]
+
+
 def test_neighbours(spark):
     draw = np.random.default_rng(4)
     vectors = draw.standard_normal((600, 8)).astype(np.float32)
