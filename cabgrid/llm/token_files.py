@@ -35,7 +35,7 @@ MANIFEST = "shard long, file string, documents long, tokens long"
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, text_col: str, sample: int, window: int, size: int) -> bytes:
-    """Dictionary from one window of at most ``window`` ids in each of ``sample`` documents drawn by hash.
+    """Dictionary from one window of at most ``window`` ids in each of ``sample`` different texts drawn by hash.
 
     Where there are too few samples to train on, they are the dictionary themselves.
     """
@@ -50,8 +50,10 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, text_col: str, sample
                 out.append(ids[begin : begin + 4 * window])
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
 
-    drawn = docs.select(text_col).orderBy(F.xxhash64(text_col), text_col).limit(sample)
-    samples = [r["ids"] for r in drawn.mapInArrow(task, "ids binary").collect()] or [struct.pack("<II", END_ID, END_ID)]
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("draw"))
+    first = texts.select("draw").distinct().orderBy("draw").limit(sample)
+    drawn = texts.join(F.broadcast(first), "draw").groupBy("draw").agg(F.min("text").alias("text")).select("text")
+    samples = sorted(r["ids"] for r in drawn.mapInArrow(task, "ids binary").collect()) or [struct.pack("<II", END_ID, END_ID)]
     try:
         return zstandard.train_dictionary(size, [bytes(s) for s in samples]).as_bytes()
     except zstandard.ZstdError:

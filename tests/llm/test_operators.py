@@ -80,6 +80,13 @@ def test_token_files_round_trip(docs, rows, none):
     assert token_files.tokenized(none).count() == 0
 
 
+def test_copies_do_not_crowd_the_dictionary(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [(prose(i, 30),) for i in range(6)]
+    plain, crowded = (spark.createDataFrame(rows, "text string") for rows in (texts, [t for t in texts for _ in range(20)]))
+    assert token_files.train_dictionary(crowded, path, "text", 6, 64, 1 << 16) == token_files.train_dictionary(plain, path, "text", 6, 64, 1 << 16)
+
+
 def test_encoder_agrees_with_the_library_on_odd_white_space():
     words = encoder.word_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     draw, marks = random.Random(3), list(" \n\t\x1c\x85\xa0　abT's1!é中😀") + ["<|endoftext|>", " the", "  "]
