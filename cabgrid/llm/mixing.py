@@ -3,8 +3,9 @@
 Every source's documents are spread over shards and put in a seeded order, which cuts its words into
 blocks of equal length. The blocks the mix holds are allocated to sources, and then to the shards of
 each source, by highest quotients; a shard gives its first blocks in seeded order, over again where its
-quota is larger than the shard. Only one document per shard can be taken in part. Quotas are numbers of
-blocks, so the work does not depend on how many blocks there are.
+quota is larger than the shard. The document at which a quota ends is taken whole or not at all, or in part
+where that would move the shard far from its quota. Quotas are numbers of blocks, so the work does not
+depend on how many blocks there are.
 """
 
 from __future__ import annotations
@@ -78,6 +79,7 @@ def mix_sources(
     shards: int = 1024,
     least_shard: int = 1 << 17,
     seed: int = 42,
+    slack: float = 0.01,
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
@@ -89,6 +91,8 @@ def mix_sources(
     documents hold. Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target`` (words
     the source should give) and ``taken`` (words this document gives, repeats counted, at most
     ``repeats`` times its size; ``taken mod size`` words are the beginning of one more, partial copy).
+    A copy is partial only where a whole one or none would add or take more than the share ``slack`` of what
+    its shard gives, as with a very long document.
 
     A shard holds ``least_shard`` words, or the ``shards``-th part of all words if that is more. Null and
     blank texts have size 0 and give nothing; repeated rows count each; reruns on the same rows agree.
@@ -131,14 +135,16 @@ def mix_sources(
         sizes = [blocks[r["source"], s] for s in own]
         for shard, size, quota in zip(own, sizes, apportion(sizes, seats, [repeats * n for n in sizes])):
             whole, part = divmod(quota, size) if size else (0, 0)
-            quotas.append((r["source"], shard, whole, part * block_words))
-    quota = spark.createDataFrame(quotas, "of string, number long, whole long, part long")
+            quotas.append((r["source"], shard, whole, part * block_words, int(slack * quota * block_words)))
+    quota = spark.createDataFrame(quotas, "of string, number long, whole long, part long, loose long")
 
     order = Window.partitionBy("source", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(order), F.lit(0))
     drawn = placed.withColumn("before", before)
     drawn = drawn.join(F.broadcast(quota), F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("number")))
     partial = F.greatest(F.lit(0), F.least("size", F.col("part") - F.col("before")))
+    rounded = F.when(2 * partial >= F.col("size"), F.col("size")).otherwise(0)
+    partial = F.when(F.abs(rounded - partial) <= F.col("loose"), rounded).otherwise(partial)
     return drawn.select(
         "doc_id", "source", "size", "source_size", "target", (F.col("whole") * F.col("size") + partial).alias("taken"),
         *(["row"] if carry else []),

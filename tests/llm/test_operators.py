@@ -113,6 +113,18 @@ def test_source_mix(docs, rows, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mix_takes_whole_documents(spark):
+    """Only a document that makes up much of its source is cut."""
+    rows = [(i, prose(i, 40 + i % 7), "ab"[i % 2]) for i in range(600)] + [(600, prose(600, 9000), "c"), (601, prose(601, 9000), "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole, mixed = {i: t for i, t, _ in rows}, mixing.mixed_documents(docs, weights=(3, 3, 1)).collect()
+    cut = [r.doc_id for r in mixed if r.text != whole[r.doc_id]]
+    assert len(cut) == 1 and cut[0] >= 600
+    for source, share in zip("abc", (3, 3, 1)):
+        words = sum(len(r.text.split()) for r in mixed if r.source == source)
+        assert abs(words / sum(len(t.split()) for t in whole.values()) - share / 7) < 0.01
+
+
 def test_apportionment_takes_the_highest_quotients():
     draw = random.Random(5)
     for _ in range(200):
