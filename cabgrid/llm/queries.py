@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabgrid.llm import decontaminate, mixing, neighbours, quality, simhash, token_counts, token_files, warc
+from cabgrid.llm import decontaminate, mixing, neighbours, quality, quality_rules, simhash, token_counts, token_files, warc, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,3 +50,14 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how much of it."""
     return decontaminate.find_benchmark_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings projected on their eight main directions, with equal variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document and whether it stands out from others of its language and source."""
+    judged = quality_rules.judge_quality(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken")
