@@ -174,10 +174,3 @@ def near_duplicate_groups(
     roots = smallest_reachable(near, f"{folder}/components")
     named = distinct.join(roots, distinct["id"] == roots["node"], "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
     return own.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
-
-
-def keep_first_of_group(docs: DataFrame, **options: object) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group, the document with the smallest id stays."""
-    groups = near_duplicate_groups(docs, **options)
-    dropped = groups.where("component_id != doc_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs[options.get("id_col", "doc_id")] == dropped["dropped_id"], "left_anti")
