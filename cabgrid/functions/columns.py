@@ -38,7 +38,7 @@ def date_between(ts: str | Column, start: str, end: str) -> Column:
 def base_number(base: str | Column) -> Column:
     """Integer after the first character of a base number (B02060 -> 2060); null unless all digits."""
     rest = F.substring(_col(base), 2, 1 << 30)
-    return F.when(rest.rlike("^[0-9]+$"), rest.try_cast("bigint"))
+    return F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))
 
 
 def base_id(base: str | Column) -> Column:
@@ -54,11 +54,6 @@ def base_id(base: str | Column) -> Column:
     )
 
 
-def last_path_segment(path: str | Column) -> Column:
-    """Text after the last '/', query and fragment included; empty when the text ends in '/'."""
-    return F.substring_index(_col(path), "/", -1)
-
-
 def is_csv_path(path: str | Column) -> Column:
     p = _col(path)
     return p.endswith(".csv") | p.endswith(".csv.gz")
@@ -70,11 +65,6 @@ def parquet_path(path: str | Column) -> Column:
     return F.when(is_csv_path(p), F.regexp_replace(p, r"\.csv(\.gz)?$", ".parquet"))
 
 
-def path_segment(path: str | Column, index: int) -> Column:
-    """1-based '/'-separated segment of a path."""
-    return F.element_at(F.split(_col(path), "/"), index)
-
-
 def file_month_of_name(name: str | Column) -> Column:
     """'YYYY-MM' carried in a monthly file name such as yellow_tripdata_2019-03.csv."""
     return F.regexp_extract(_col(name), r"([0-9]{4}-[0-9]{2})", 1)

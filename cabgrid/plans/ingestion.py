@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField
 
 from cabgrid import schemas
 from cabgrid.session import lake_path
@@ -79,8 +80,11 @@ def ingest_service(spark: SparkSession, files: DataFrame, service: str, trips_pa
 
 
 def read_service(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
-    """One service's folder of the lake table, with its year and month partition columns."""
-    return spark.read.option("basePath", trips_path).parquet(f"{trips_path}/service={service}")
+    """One service's rows of the lake table, with its year and month; none if no file of it has landed."""
+    texts = [StructField(c, StringType()) for c in ("file_path", "line", "reason", "status", "service")]
+    numbers = [StructField("line_no", LongType()), StructField("year", IntegerType()), StructField("month", IntegerType())]
+    schema = schemas.struct_of(schemas.SERVICE_COLUMNS[service], texts + numbers)
+    return spark.read.schema(schema).parquet(trips_path).where(F.col("service") == service)
 
 
 def read_trips_table(spark: SparkSession, trips_path: str, service: str) -> DataFrame:
@@ -118,18 +122,14 @@ def ingest_fhv_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, "fhv")
 
 
-def all_parsed(files: DataFrame, services: tuple[str, ...] = SERVICES) -> DataFrame:
-    """Parse status of every data line of every service (file_path, landed_at, line_no, line, reason)."""
-    frames = [
-        landed_csv.parse_service_lines(files, s).select("file_path", "landed_at", "line_no", "line", "reason")
-        for s in services
-    ]
-    return reduce(DataFrame.unionByName, frames)
+def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files of the known services."""
+    return tables.trip_files(spark, data_dir).where(landed_csv.service_of("file_path").isin(*SERVICES))
 
 
 def rejected_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected data line of the current files of all services, with its reason."""
-    return landed_csv.rejected_lines(all_parsed(tables.trip_files(spark, data_dir)))
+    return landed_csv.rejected_lines(landed_csv.checked_lines(landed_lines(spark, data_dir)))
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,13 +138,14 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are also appended (with the run time) to the audit table of the lake.
     """
     files = tables.trip_files(spark, data_dir)
-    counts = all_parsed(files).groupBy("file_path", "landed_at").agg(
+    counts = landed_csv.checked_lines(landed_lines(spark, data_dir)).groupBy("file_path", "landed_at").agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("reason").isNull()).alias("accepted"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
     versions = (
-        files.select("file_path", "landed_at")
+        files.where("line_no = 1")
+        .select("file_path", "landed_at")
         .distinct()
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("versions"))

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField
 from pyspark.sql.utils import AnalysisException
 
 from cabgrid import schemas
@@ -79,7 +80,9 @@ def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     suffix = table_name(data_dir, "x").split(".", 1)[1][2:]
     register_month_tables(spark, root, loads, suffix)
     committed = spark.read.parquet(f"{root}/log").select("file_path", "load_id")
-    return spark.read.parquet(f"{root}/tables").join(committed, ["file_path", "load_id"], "left_semi")
+    texts = [StructField(c, StringType()) for c in ("file_path", "table_name", "load_id")]
+    schema = schemas.struct_of(schemas.YELLOW_COLUMNS, [*texts, StructField("line_no", LongType())])
+    return spark.read.schema(schema).parquet(f"{root}/tables").join(committed, ["file_path", "load_id"], "left_semi")
 
 
 def month_table_fares(spark: SparkSession, data_dir: str) -> DataFrame:

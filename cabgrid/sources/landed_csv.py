@@ -27,11 +27,12 @@ from cabgrid.operators.dimension import checked_broadcast
 from cabgrid.schemas import DOUBLE, INT, STRING, TIMESTAMP
 
 # Texts each kind accepts (checked before the cast, so casts never see unexpected shapes).
-INT_TEXT = r"^-?[0-9]+(\.0)?$"
-DOUBLE_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# They end in \z: a $ would also match before a last line break.
+INT_TEXT = r"^-?[0-9]+(\.0)?\z"
+DOUBLE_TEXT = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Stricter int used when inferring a type for review (no '.0' allowance).
-PLAIN_INT_TEXT = r"^-?[0-9]+$"
+PLAIN_INT_TEXT = r"^-?[0-9]+\z"
 
 # Field shapes that are certain to convert (an empty field is allowed): ints of at most nine
 # digits, plain decimals, and timestamps whose day exists in every year (29 February excluded).
@@ -52,7 +53,7 @@ BAD_VALUE = "bad_value"
 
 def clean_line(line: str | Column = "line") -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, "\r$", "")
+    return F.regexp_replace(F.col(line) if isinstance(line, str) else line, r"\r\z", "")
 
 
 # A field (comma-free text between separators) wrapped in one pair of double quotes.
@@ -81,7 +82,7 @@ def path_month(path: str | Column = "file_path") -> Column:
 def typed_value(raw: Column, kind: str) -> Column:
     """``raw`` converted to ``kind``; null when the text does not have the kind's shape."""
     if kind == INT:
-        return F.when(raw.rlike(INT_TEXT), F.regexp_replace(raw, r"\.0$", "").try_cast("int"))
+        return F.when(raw.rlike(INT_TEXT), F.regexp_replace(raw, r"\.0\z", "").try_cast("int"))
     if kind == DOUBLE:
         return F.when(raw.rlike(DOUBLE_TEXT), raw.try_cast("double"))
     if kind == TIMESTAMP:
@@ -92,7 +93,7 @@ def typed_value(raw: Column, kind: str) -> Column:
 def cast_value(raw: Column, kind: str) -> Column:
     """``raw`` converted to ``kind`` for a text already known to have the kind's shape."""
     if kind == INT:
-        return F.regexp_replace(raw, r"\.0$", "").try_cast("int")
+        return F.regexp_replace(raw, r"\.0\z", "").try_cast("int")
     if kind == DOUBLE:
         return raw.try_cast("double")
     if kind == TIMESTAMP:
@@ -113,14 +114,17 @@ def service_files(files: DataFrame, service: str) -> DataFrame:
 def file_headers(files: DataFrame, version: str = "latest") -> DataFrame:
     """One row per file_path: the chosen version's ``landed_at``, raw ``header`` and its fields.
 
+    ``version`` is ``latest``, ``earliest`` or ``every``; the last gives one row per version of each path.
     Only header rows (line_no = 1) are read, so this side stays one row per file version.
     """
-    pick = F.max_by if version == "latest" else F.min_by
-    edge = F.max if version == "latest" else F.min
     heads = files.filter(F.col("line_no") == 1)
-    chosen = heads.groupBy("file_path").agg(
-        edge("landed_at").alias("landed_at"), pick("line", "landed_at").alias("header")
-    )
+    if version == "every":
+        chosen = heads.groupBy("file_path", "landed_at").agg(F.first("line").alias("header"))
+    else:
+        edge, pick = (F.max, F.max_by) if version == "latest" else (F.min, F.min_by)
+        chosen = heads.groupBy("file_path").agg(
+            edge("landed_at").alias("landed_at"), pick("line", "landed_at").alias("header")
+        )
     fields = split_fields(clean_line("header"))
     return (
         chosen.withColumn("header_fields", fields)
@@ -166,6 +170,37 @@ def _field_for(column: str) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def with_kinds(headers: DataFrame) -> DataFrame:
+    """Add ``kinds``, the type of each header column by its file's service, and ``safe_line``, a pattern of lines
+    that are certain to convert. Columns that the service lacks, and names that repeat, take any text."""
+    known = {f"{service}/{name.lower()}": kind for service, columns in schemas.SERVICE_COLUMNS.items() for name, kind in columns}
+    kind_of, pattern_of = (F.create_map(*[F.lit(x) for pair in m.items() for x in pair]) for m in (known, SAFE_FIELD))
+
+    def kind(name: Column, position: Column) -> Column:
+        first = F.array_position("header_lower", name) == position + 1
+        own = F.try_element_at(kind_of, F.concat(service_of("file_path"), F.lit("/"), name))
+        return F.coalesce(F.when(first, own), F.lit(STRING))
+
+    fields = F.array_join(F.transform("kinds", lambda k: F.element_at(pattern_of, k)), ",")
+    return headers.withColumn("kinds", F.transform("header_lower", kind)).withColumn("safe_line", F.concat(F.lit("^"), fields, F.lit(r"\z")))
+
+
+def rejection() -> Column:
+    """Reason why a line from ``data_lines`` is rejected, null if it is accepted; needs ``with_kinds`` headers.
+
+    The check is two-tier: one pattern per file decides about most lines, and only those that fail it are
+    checked field by field.
+    """
+    empty = F.lit(None).cast("string")
+    any_bad = F.exists(F.zip_with("fields", "kinds", lambda raw, kind: _fails(F.nullif(raw, F.lit("")), kind)), lambda b: b)
+    return (
+        F.when(F.col("n_fields") != F.col("n_header"), F.lit(FIELD_COUNT))
+        .when(F.regexp_instr(F.array_join("fields", ","), F.col("safe_line")) > 0, empty)
+        .when(any_bad, F.lit(BAD_VALUE))
+        .otherwise(empty)
+    )
+
+
 def _fails(raw: Column, kind: Column) -> Column:
     """True when a non-empty text does not read as its column kind (kind given as a column)."""
     ok = (
@@ -182,37 +217,25 @@ def parse_service_lines(files: DataFrame, service: str, version: str = "latest")
 
     Columns: file_path, landed_at, line_no, line, reason (null when accepted), then the service's
     columns typed (a rejected line's typed values are not meaningful).
-
-    The type check is two-tier: the line's field texts, in schema order, are matched against one
-    fixed regular expression of shapes that always convert; only lines that fail it are checked
-    field by field (one ``zip_with`` over the texts and the column kinds). Filters on ``reason``
-    therefore stay small expressions, and the common case costs one regex per line.
     """
     own = service_files(files, service)
     columns = schemas.SERVICE_COLUMNS[service]
-    heads = with_positions(file_headers(own, version), [name for name, _ in columns])
-    lines = data_lines(own, heads)
-    raw = {name: _field_for(name) for name, _ in columns}
-    safe_line = "^" + ",".join(SAFE_FIELD[kind] for _, kind in columns) + "$"
-    in_order = F.concat_ws(",", *[F.coalesce(raw[name], F.lit("")) for name, _ in columns])
-    kinds = F.array(*[F.lit(kind) for _, kind in columns])
-    any_bad = F.exists(F.zip_with(F.array(*raw.values()), kinds, _fails), lambda b: b)
-    reason = (
-        F.when(F.col("n_fields") != F.col("n_header"), F.lit(FIELD_COUNT))
-        .when(in_order.rlike(safe_line), F.lit(None).cast("string"))
-        .when(any_bad, F.lit(BAD_VALUE))
-        .otherwise(F.lit(None).cast("string"))
-    )
-    return lines.select(
+    heads = with_positions(with_kinds(file_headers(own, version)), [name for name, _ in columns])
+    return data_lines(own, heads).select(
         "file_path",
         "landed_at",
         "line_no",
         "line",
-        reason.alias("reason"),
-        *[cast_value(raw[name], kind).alias(name) for name, kind in columns],
+        rejection().alias("reason"),
+        *[cast_value(_field_for(name), kind).alias(name) for name, kind in columns],
     )
 
 
+def checked_lines(files: DataFrame) -> DataFrame:
+    """Every non-empty data line of the current files of all services with its rejection reason, in one scan."""
+    return data_lines(files, with_kinds(file_headers(files))).select("file_path", "landed_at", "line_no", "line", rejection().alias("reason"))
+
+
 def accepted_rows(parsed: DataFrame, service: str) -> DataFrame:
     """Accepted lines as typed trip rows plus ``file_path`` and ``line_no``."""
     names = [name for name, _ in schemas.SERVICE_COLUMNS[service]]
