@@ -32,3 +32,11 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     """One-row frame: number of rows whose ``column`` is null."""
     return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
+
+
+def require_key(df: DataFrame, columns: list[str]) -> None:
+    """Raise ValueError if a value of the key is null or a key occurs more than once."""
+    missing = " OR ".join(f"{c} IS NULL" for c in columns)
+    wrong = df.groupBy(*columns).count().where(f"count > 1 OR {missing}").head(3)
+    if wrong:
+        raise ValueError(f"null or repeated key {', '.join(columns)}, for example: {wrong}")

@@ -69,42 +69,74 @@ def file_lines(data_dir: str, pick=max):
     return {p: (chosen[p], sorted(v)) for p, v in out.items()}
 
 
+def parse_lines(lines, service: str):
+    """(accepted rows as dicts, rejected as (line_no, line, reason), data lines) of one file version."""
+    columns = schemas.SERVICE_COLUMNS[service]
+    header = next((split(line) for no, line in lines if no == 1), None)
+    lower = [h.lower() for h in header]
+    pos = {name: (lower.index(name.lower()) if name.lower() in lower else None) for name, _ in columns}
+    accepted, rejected, n = [], [], 0
+    for no, line in lines:
+        text = line[:-1] if line.endswith("\r") else line
+        if no == 1 or text == "":
+            continue
+        n += 1
+        fields = split(line)
+        if len(fields) != len(header):
+            rejected.append((no, line, "field_count"))
+            continue
+        row, ok = {"line_no": no}, True
+        for name, kind in columns:
+            raw = fields[pos[name]] if pos[name] is not None else None
+            raw = None if raw == "" else raw
+            good, value = convert(raw, kind)
+            ok = ok and good
+            row[name] = value
+        if ok:
+            accepted.append(row)
+        else:
+            rejected.append((no, line, "bad_value"))
+    return accepted, rejected, n
+
+
 def parse_service(data_dir: str, service: str, pick=max):
     """(accepted rows as dicts, rejected as (file_path, line_no, line, reason), data lines per file)."""
-    columns = schemas.SERVICE_COLUMNS[service]
     accepted, rejected, counts = [], [], {}
     for path, (_, lines) in file_lines(data_dir, pick).items():
-        if not path.startswith(f"raw/{service}/"):
-            continue
-        header = next((split(line) for no, line in lines if no == 1), None)
-        lower = [h.lower() for h in header]
-        pos = {name: (lower.index(name.lower()) if name.lower() in lower else None) for name, _ in columns}
-        n = 0
-        for no, line in lines:
-            text = line[:-1] if line.endswith("\r") else line
-            if no == 1 or text == "":
-                continue
-            n += 1
-            fields = split(line)
-            if len(fields) != len(header):
-                rejected.append((path, no, line, "field_count"))
-                continue
-            row, ok = {}, True
-            for name, kind in columns:
-                raw = fields[pos[name]] if pos[name] is not None else None
-                raw = None if raw == "" else raw
-                good, value = convert(raw, kind)
-                ok = ok and good
-                row[name] = value
-            if ok:
-                row["file_path"], row["line_no"] = path, no
-                accepted.append(row)
-            else:
-                rejected.append((path, no, line, "bad_value"))
-        counts[path] = n
+        if path.startswith(f"raw/{service}/"):
+            good, bad, counts[path] = parse_lines(lines, service)
+            accepted += [{**row, "file_path": path} for row in good]
+            rejected += [(path, *row) for row in bad]
     return accepted, rejected, counts
 
 
+def delivered(data_dir: str):
+    """{(file_path, landed_at): accepted rows} of every yellow and green version of both deliveries.
+
+    Rows have the service, ``pickup`` and ``dropoff`` times, and all other columns of the service."""
+    versions = defaultdict(list)
+    for table in ("trip_files", "refund_files"):
+        for r in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist():
+            versions[r["file_path"], r["landed_at"]].append((r["line_no"], r["line"]))
+    out = {}
+    for (path, landed), lines in versions.items():
+        service = path.split("/")[1]
+        if service in ("yellow", "green"):
+            rows = parse_lines(lines, service)[0]
+            times = {schemas.PICKUP_COLUMN[service]: "pickup", schemas.DROPOFF_COLUMN[service]: "dropoff"}
+            out[path, landed] = [{"service": service, "file_path": path, **{times.get(k, k): v for k, v in r.items()}} for r in rows]
+    return out
+
+
+def latest(versions, by=None):
+    """Rows of each path's latest version, of those landed ``by`` a moment if given."""
+    last = {}
+    for path, landed in versions:
+        if by is None or landed <= by:
+            last[path] = max(landed, last.get(path, landed))
+    return [row for version in last.items() for row in versions[version]]
+
+
 def infer(data_dir: str):
     """{(file_path, position): (column_name, type)} by the review-inference rules."""
     out = {}
