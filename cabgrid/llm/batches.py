@@ -1,14 +1,34 @@
-"""Arrow batches cut by the size of their texts, so that what a task holds at once stays bounded."""
+"""What keeps a task's memory bounded: batches cut by the size of their texts, and lookups that forget."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+Value = TypeVar("Value")
+
+
+class Bounded(dict):
+    """Results by text that a worker keeps from task to task; starts anew when they take about ``most_bytes``."""
+
+    def __init__(self, most_bytes: int) -> None:
+        self.most_bytes, self.held = most_bytes, 0
+
+    def keep(self, key: str, value: Value) -> Value:
+        self.held += sys.getsizeof(key) + sys.getsizeof(value) + 100
+        if self.held > self.most_bytes:
+            self.clear()
+            self.held = 0
+        self[key] = value
+        return value
+
+
 def by_size(batch: pa.RecordBatch, column: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Slices whose texts add up to about ``most_bytes``; a longer text is in a slice of few others."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from cabgrid.llm.batches import by_size
+from cabgrid.llm.batches import Bounded, by_size
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACES = regex.compile(r"\s ")
@@ -31,23 +31,21 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(other)}
 
 
-class _Known(dict):
-    """Looks a missing key up with ``find`` and starts anew when it holds ``most`` keys."""
+class _Known(Bounded):
+    """Looks a missing key up with ``find``."""
 
-    def __init__(self, find, most: int) -> None:
-        self.find, self.most = find, most
+    def __init__(self, find, most_bytes: int) -> None:
+        super().__init__(most_bytes)
+        self.find = find
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        self[key] = found = self.find(key)
-        return found
+        return self.keep(key, self.find(key))
 
 
 class WordEncoder:
     """Ids as little-endian unsigned 32-bit integers, equal to ``encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, path: str, most: int = 300_000) -> None:
+    def __init__(self, path: str, most: int = 24 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -96,7 +94,7 @@ class WordEncoder:
         """Whether the text can be cut at every space."""
         return not (any(s in text for s in self.special) or _SPACES.search(text))
 
-    def encode_column(self, column: pa.Array, most_bytes: int = 32 << 20) -> Iterator[bytes]:
+    def encode_column(self, column: pa.Array, most_bytes: int = 4 << 20) -> Iterator[bytes]:
         """Ids of each text of an Arrow column; null is empty. Different words of many texts are looked up once."""
         whole = pa.RecordBatch.from_arrays([column], ["text"])
         for part in by_size(whole, 0, most_bytes):

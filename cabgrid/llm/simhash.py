@@ -19,10 +19,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.llm.batches import by_size
 from cabgrid.llm.components import smallest_reachable
 from cabgrid.llm.files import new_folder
 
 SHINGLE_SEED = 42
+SLICE = 4 << 20  # bytes of text that a task takes apart at once
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -65,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     """``doc_id`` and ``fingerprint`` (signed long) of every row; null and blank texts get 0."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, 1, SLICE)):
             digests = [shingle_digests(t, shingle_words) for t in batch.column(1).to_pylist()]
             counts = np.fromiter((len(d) // 8 for d in digests), np.int64, len(digests))
             hashes = np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
@@ -77,14 +79,19 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
 
 
 def _probes(fingerprint: Column, segments: int, max_bits: int) -> list[Column]:
-    """Bucket numbers of all segment values within ``max_bits // segments`` bits of the fingerprint's own."""
+    """Bucket numbers of the segment values that the fingerprint's own becomes if up to ``max_bits // segments`` set bits are cleared.
+
+    Two values within so many bits of each other meet there: each clears what the other lacks. That is half of the
+    Hamming ball around a value; bits that are not set give null.
+    """
     out = []
     for number in range(segments):
         low, high = 64 * number // segments, 64 * (number + 1) // segments
         value = F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1))
         for size in range(max_bits // segments + 1):
             for bits in combinations(range(high - low), size):
-                out.append(value.bitwiseXOR(F.lit(sum(1 << b for b in bits))) * segments + number)
+                cleared = F.lit(sum(1 << b for b in bits))
+                out.append(F.when(value.bitwiseAND(cleared) == cleared, value.bitwiseXOR(cleared) * segments + number))
     return out
 
 
@@ -126,27 +133,26 @@ def _bucket_links(bucket: np.ndarray, prints: np.ndarray, max_bits: int, small:
 
 
 def hamming_links(prints: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """``a``, ``b``: links between ids of distinct fingerprints, enough to connect all within ``max_bits``.
+    """``a``, ``b``: links between distinct fingerprints, enough to connect all within ``max_bits``.
 
-    ``prints`` has the columns fingerprint and id. Rows of one bucket meet in one task and pass through
-    it sorted, batch by batch; a bucket holds only distinct fingerprints that nearly agree in a segment.
+    Rows of one bucket meet in one task and pass through it sorted, batch by batch; a bucket holds only distinct
+    fingerprints that nearly agree in a segment.
     """
 
-    def links(rows: list[np.ndarray]) -> pa.RecordBatch:
-        bucket, prints, ids = rows
+    def links(bucket: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
         a, b = _bucket_links(bucket, prints.view(np.uint64), max_bits) if len(bucket) else (bucket, bucket)
-        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], ["a", "b"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_rows = [np.zeros(0, np.int64)] * 3  # of the last bucket, which the next batch may continue
+        left = [np.zeros(0, np.int64)] * 2  # of the last bucket, which the next batch may continue
         for batch in batches:
-            rows = [np.r_[o, c.to_numpy()] for o, c in zip(open_rows, batch.columns)]
+            rows = [np.r_[o, c.to_numpy()] for o, c in zip(left, batch.columns)]
             whole = np.searchsorted(rows[0], rows[0][-1]) if len(rows[0]) else 0
-            open_rows = [r[whole:] for r in rows]
-            yield links([r[:whole] for r in rows])
-        yield links(open_rows)
+            left = [r[whole:] for r in rows]
+            yield links(*[r[:whole] for r in rows])
+        yield links(*left)
 
-    probes = prints.select(F.explode(F.array(*_probes(F.col("fingerprint"), segments, max_bits))).alias("bucket"), "fingerprint", "id")
+    probes = prints.select(F.explode(F.array_compact(F.array(*_probes(F.col("fingerprint"), segments, max_bits)))).alias("bucket"), "fingerprint")
     return probes.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(task, "a long, b long")
 
 
@@ -162,15 +168,16 @@ def near_duplicate_groups(
 
     ``component_id`` is the smallest id reachable through links of at most ``max_bits`` differing bits.
     Null and blank texts have fingerprint zero and are linked like any other. Rows that repeat
-    an id are judged by their own text. Null ids stay in the result; a group of nothing but null ids has
-    a null component. An empty table gives an empty result. Other columns of ``docs`` are not read.
+    an id are judged by their own text. Rows without id stay in the result and link others; a group of nothing but
+    such rows has a null component. An empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     spark, folder = docs.sparkSession, new_folder(docs.sparkSession, "simhash")
     fingerprints(docs, shingle_words, id_col, text_col).write.parquet(f"{folder}/fingerprints")
     own = spark.read.parquet(f"{folder}/fingerprints")
     own.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    near = hamming_links(distinct, max_bits, segments)
-    roots = smallest_reachable(near, f"{folder}/components")
-    named = distinct.join(roots, distinct["id"] == roots["node"], "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    roots = smallest_reachable(hamming_links(distinct.select("fingerprint"), max_bits, segments), f"{folder}/components")
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
+    named = rooted.join(names, "root").select("fingerprint", "component_id")
     return own.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

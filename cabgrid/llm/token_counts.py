@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cabgrid.llm.batches import Bounded
+
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
@@ -34,15 +36,14 @@ class UnigramCounter:
     with none gets one. A character that no piece covers scores ``UNKNOWN_PENALTY`` below the lowest piece and gives a token per UTF-8 byte.
     """
 
-    def __init__(self, pieces: list[tuple[str, float]], most: int = 500_000) -> None:
+    def __init__(self, pieces: list[tuple[str, float]], most: int = 24 << 20) -> None:
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             if piece:
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
-        self.known: dict[str, int] = {}
-        self.most = most
+        self.known = Bounded(most)
 
     def word(self, word: str) -> int:
         """Tokens of one word, its leading ``SPACE`` included."""
@@ -75,9 +76,7 @@ class UnigramCounter:
         for word in words if words[0] else words[1:]:
             count = known.get(word)
             if count is None:
-                if len(known) >= self.most:
-                    known.clear()
-                count = known[word] = self.word(SPACE + word)
+                count = known.keep(word, self.word(SPACE + word))
             total += count
         return total
 

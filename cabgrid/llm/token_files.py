@@ -5,7 +5,8 @@ a short one is small and can be read without its neighbours. A shard holds
 
 * the compressed documents, one after the other,
 * the index: document ids, first bytes (one more than documents) and numbers of ids, as 64-bit integers,
-* a footer: SHA-256 of the dictionary, number of documents, where the index begins, and ``TOKENZ01``.
+* a footer: SHA-256 of the dictionary, number of documents, how many of them, the first ones, have no id, where the
+  index begins, and ``TOKENZ02``.
 
 Shards follow each other in ascending document id. The dictionary lies beside them under its hash.
 """
@@ -29,8 +30,8 @@ from cabgrid.llm.encoder import word_encoder
 from cabgrid.llm.files import attempt_name, create, new_folder, open_file
 
 END_ID = 2
-MAGIC = b"TOKENZ01"
-FOOTER = "<32sqq8s"
+MAGIC = b"TOKENZ02"
+FOOTER = "<32sqqq8s"
 MANIFEST = "shard long, file string, documents long, tokens long"
 
 
@@ -85,10 +86,11 @@ def write_tokens(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(path)
         press = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(shared))
-        name, ids, firsts, counts = attempt_name(folder, ".tokens"), [], [0], []
+        name, ids, firsts, counts, nameless = attempt_name(folder, ".tokens"), [], [0], [], 0
         with create(name) as out:
             for batch in batches:
-                ids.append(batch.column(0).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False))
+                nameless += batch.column(0).null_count
+                ids.append(batch.column(0).cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False))
                 for text_ids in encoder.encode_column(batch.column(1)):
                     tokens = text_ids + struct.pack("<I", END_ID)
                     frame = press.compress(tokens)
@@ -97,7 +99,7 @@ def write_tokens(
                     counts.append(len(tokens) // 4)
             for column in (np.concatenate([np.zeros(0, "<i8"), *ids]), firsts, counts):
                 out.write(np.asarray(column, "<i8").tobytes())
-            out.write(struct.pack(FOOTER, digest, len(counts), firsts[-1], MAGIC))
+            out.write(struct.pack(FOOTER, digest, len(counts), nameless, firsts[-1], MAGIC))
         if counts:
             row = {"shard": TaskContext.get().partitionId(), "file": name, "documents": len(counts), "tokens": sum(counts)}
             yield pa.RecordBatch.from_pylist([row])
@@ -114,7 +116,7 @@ class TokenShard:
     def __init__(self, file: str) -> None:
         self.source = open_file(file)
         size = self.source.size()
-        digest, self.documents, index, magic = struct.unpack(FOOTER, self.source.read_at(struct.calcsize(FOOTER), size - struct.calcsize(FOOTER)))
+        digest, self.documents, self.nameless, index, magic = struct.unpack(FOOTER, self.source.read_at(struct.calcsize(FOOTER), size - struct.calcsize(FOOTER)))
         if magic != MAGIC:
             raise ValueError(f"{file} is not a token shard")
         columns = np.frombuffer(self.source.read_at(8 * (3 * self.documents + 1), index), "<i8")
@@ -127,6 +129,17 @@ class TokenShard:
         first, last = int(self.firsts[position]), int(self.firsts[position + 1])
         return self.press.decompress(self.source.read_at(last - first, first))
 
+    def every(self, piece: int = 4 << 20) -> Iterator[bytes]:
+        """Ids of all documents in their order, read in pieces of about ``piece`` bytes."""
+        begin = 0
+        while begin < self.documents:
+            end = max(begin + 1, int(np.searchsorted(self.firsts, self.firsts[begin] + piece, "right")) - 1)
+            edges = (self.firsts[begin : end + 1] - self.firsts[begin]).tolist()
+            data = memoryview(self.source.read_at(edges[-1], int(self.firsts[begin])))
+            for first, last in zip(edges, edges[1:]):
+                yield self.press.decompress(data[first:last])
+            begin = end
+
 
 def read_tokens(manifest: DataFrame) -> DataFrame:
     """Per document, from the files: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``ids_crc32``.
@@ -143,8 +156,8 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
             for file, start in zip(*(c.to_pylist() for c in batch.columns)):
                 shard = TokenShard(file)
                 starts = start + np.cumsum(shard.counts) - shard.counts
-                sums = [zlib.crc32(shard.tokens(i)) for i in range(shard.documents)]
-                ids = pa.array(shard.doc_ids, mask=shard.doc_ids == -1)
+                sums = list(map(zlib.crc32, shard.every()))
+                ids = pa.array(shard.doc_ids, mask=np.arange(shard.documents) < shard.nameless)
                 columns = [ids, pa.array(starts), pa.array(shard.counts), pa.array(sums, pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 

@@ -93,17 +93,31 @@ def write_archives(
     return pages.sparkSession.read.schema(schema).parquet(f"{folder}/manifest")
 
 
+class Window:
+    """A piece of a file that moves on as it is read, so that every byte is fetched about once."""
+
+    def __init__(self, source: pa.NativeFile, step: int = 1 << 20) -> None:
+        self.source, self.step, self.begin, self.data = source, step, 0, b""
+
+    def place(self, at: int) -> int:
+        """Where byte ``at`` of the file lies in ``data``, which then holds it and what follows, if there is any."""
+        if not self.begin <= at <= self.begin + len(self.data) - len(GZIP_MAGIC):
+            self.begin, self.data = at, self.source.read_at(self.step, at)
+        return at - self.begin
+
+
 class _Member:
     """A gzip member that starts at a byte of a file; reads on past the caller's range where it must."""
 
-    def __init__(self, source: pa.NativeFile, start: int, step: int = 1 << 16) -> None:
-        self.source, self.at, self.step = source, start, step
+    def __init__(self, window: Window, start: int, step: int = 1 << 14) -> None:
+        self.window, self.at, self.step = window, start, step
         self.inflate = zlib.decompressobj(31)
 
     def more(self) -> bytes:
         """The next decoded bytes; empty at the end of the member."""
         while not self.inflate.eof:
-            data = self.source.read_at(self.step, self.at)
+            place = self.window.place(self.at)
+            data = self.window.data[place : place + self.step]
             if not data:
                 raise zlib.error("cut off")
             self.at += len(data)
@@ -134,21 +148,19 @@ def _header(member: _Member) -> tuple[dict[str, str], bytes] | None:
 
 def read_range(source: pa.NativeFile, start: int, end: int) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header and block of every record that starts in the bytes from ``start`` to before ``end``."""
-    at, window, begins = start, b"", start
+    at, window = start, Window(source)
     while at < end:
-        found = window.find(GZIP_MAGIC, at - begins)
+        place = window.place(at)
+        found = window.data.find(GZIP_MAGIC, place)
         if found < 0:
-            if begins + len(window) >= end + len(GZIP_MAGIC) - 1 or (window and begins + len(window) >= source.size()):
-                return
-            at = max(at, begins + len(window) - len(GZIP_MAGIC) + 1)
-            begins, window = at, source.read_at(1 << 20, at)
-            if len(window) < len(GZIP_MAGIC):
+            if len(window.data) - place < len(GZIP_MAGIC):
                 return
+            at = window.begin + len(window.data) - len(GZIP_MAGIC) + 1
             continue
-        at = begins + found
+        at = window.begin + found
         if at >= end:
             return
-        member = _Member(source, at)
+        member = _Member(window, at)
         if (parsed := _header(member)) is None:
             at += 1
             continue
@@ -158,8 +170,6 @@ def read_range(source: pa.NativeFile, start: int, end: int) -> Iterator[tuple[di
             rest.append(text)
         yield fields, b"".join(rest)[: int(fields["Content-Length"])]
         at = member.end
-        if at - begins > len(window):
-            begins, window = at, b""
 
 
 def _page_number(urn: str | None) -> int | None:
@@ -171,6 +181,7 @@ def read_archives(manifest: DataFrame, range_bytes: int = 8 << 20, payloads: boo
     """Every record of the archives in ``manifest`` (file, bytes), read in ranges of ``range_bytes``.
 
     Size and digest are those of the full payload, also for revisits. Without ``payloads``, that column is null.
+    An empty manifest gives an empty result. Ranges are dealt to as many tasks as a shuffle has.
     """
     ranges = manifest.select("file", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
 
@@ -199,7 +210,8 @@ def read_archives(manifest: DataFrame, range_bytes: int = 8 << 20, payloads: boo
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
-    return ranges.repartition("file", "start").mapInArrow(task, RECORDS)
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks).mapInArrow(task, RECORDS)
 
 
 def archived(pages: DataFrame, **options: object) -> DataFrame:
