@@ -6,6 +6,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,43 +14,54 @@ from cabgrid.llm import decontaminate, mixing, quality, simhash, token_files
 from cabgrid.llm.files import new_folder
 
 
-ROW = "__row"
-
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for every row, since ids may be null or repeat; written, so that it stays the same."""
-    folder = new_folder(docs.sparkSession, "rows")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
-
-
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered ``rows`` without the numbers in ``dropped``, which is written first so that Spark knows its size for the join."""
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for every row, since ids may be null or repeat, and the number's column name.
+
+    The number is the row's place in its file, after the number of the file. Rows that don't come from files are written first.
+    """
+    spark = docs.sparkSession
+    longest = "_" * max(map(len, docs.columns), default=0)
+    number, file, first = (longest + name for name in ("row", "file", "first"))
+    try:
+        origin = docs.metadataColumn("_metadata")
+        placed = docs.select("*", origin["file_path"].alias(file), origin["row_index"].alias(number))
+        files = sorted(r[0] for r in placed.select(file).distinct().collect())
+    except AnalysisException:
+        folder = new_folder(spark, "rows")
+        docs.write.parquet(folder)
+        return _numbered(spark.read.parquet(folder))
+    numbers = F.broadcast(spark.createDataFrame([(f, i << 40) for i, f in enumerate(files)], f"{file} string, {first} long"))
+    return placed.join(numbers, file).withColumn(number, F.col(number) + F.col(first)).select(*docs.columns, number), number
+
+
+def _without(rows: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` without the numbers in ``dropped``, which is written first so that Spark knows its size for the join."""
     folder = new_folder(rows.sparkSession, "dropped")
-    dropped.toDF(ROW).distinct().write.parquet(folder)
-    return rows.join(rows.sparkSession.read.parquet(folder), ROW, "left_anti").drop(ROW)
+    dropped.toDF(number).distinct().write.parquet(folder)
+    return rows.join(rows.sparkSession.read.parquet(folder), number, "left_anti").drop(number)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rows = _numbered(docs)
-    return _without(rows, quality.score_quality(rows, model, id_col=ROW).where("predicted = 0").select("doc_id"))
+    rows, number = _numbered(docs)
+    return _without(rows, number, quality.score_quality(rows, model, id_col=number).where("predicted = 0").select("doc_id"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, or without id if none has one."""
-    rows = _numbered(docs)
-    groups = simhash.near_duplicate_groups(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
-    kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(place)[ROW].alias(ROW))
-    return _without(rows, rows.select(ROW).join(kept, ROW, "left_anti"))
+    rows, number = _numbered(docs)
+    groups = simhash.near_duplicate_groups(rows, id_col=number).select(F.col("doc_id").alias(number), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", number)
+    kept = groups.join(rows.select(number, "doc_id"), number).groupBy("component_id").agg(F.min(place)[number].alias(number))
+    return _without(rows, number, rows.select(number).join(kept, number, "left_anti"))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    rows = _numbered(docs)
-    return _without(rows, decontaminate.find_benchmark_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=ROW).select("doc_id"))
+    rows, number = _numbered(docs)
+    found = decontaminate.find_benchmark_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=number)
+    return _without(rows, number, found.select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
