@@ -42,6 +42,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(_table(spark, data_dir, "documents"))
 
 
+def document_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document by the vocabulary in the table ``unigram_pieces``."""
+    return token_counts.piece_counts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "unigram_pieces"))
+
+
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives and read the records back."""
     return warc.archived(_table(spark, data_dir, "pages"))

@@ -97,3 +97,67 @@ def token_counts(docs: DataFrame, model_file: str | None = None, id_col: str = "
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(count, batch.column(1).to_pylist()), pa.int64())], ["doc_id", "n_tokens"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(task, "doc_id long, n_tokens long")
+
+
+class PieceCounter:
+    """Fewest tokens among the best cuts of a text into pieces, given with whole-number scores.
+
+    A character that is no piece is a token of its own and scores ``unknown``. A cut's score and its number of tokens
+    are held in one number: the score times ``SHIFT``, less one for every token.
+    """
+
+    SHIFT = 1 << 40
+
+    def __init__(self, pieces: list[tuple[str, int]], unknown: int = -20_000, most: int = 24 << 20) -> None:
+        self.automaton = ahocorasick.Automaton()
+        scores: dict[str, int] = {}
+        for piece, score in pieces:
+            if piece:
+                scores[piece] = max(score, scores.get(piece, score))
+        for piece, score in scores.items():
+            self.automaton.add_word(piece, (len(piece), score * self.SHIFT - 1))
+        if scores:
+            self.automaton.make_automaton()
+        self.single = {p for p in scores if len(p) == 1}
+        self.cut_at_blanks = not any(" " in p[1:] for p in scores)
+        self.unknown, self.known = unknown * self.SHIFT - 1, Bounded(most)
+
+    def part(self, text: str) -> int:
+        """Tokens of a text, or of a part of it that no piece reaches out of."""
+        best = [0, *([None] * len(text))]
+        found: list[list[tuple[int, int]]] = [[] for _ in text]
+        for last, match in self.automaton.iter(text) if len(self.automaton) else ():
+            found[last].append(match)
+        for end, character in enumerate(text):
+            ways = [best[end + 1 - length] + score for length, score in found[end]]
+            if character not in self.single:
+                ways.append(best[end] + self.unknown)
+            best[end + 1] = max(ways)
+        return -best[-1] % self.SHIFT
+
+    def text(self, text: str | None) -> int | None:
+        """Tokens of a whole text. Where pieces hold blanks only at their start, every blank begins a token."""
+        if text is None or not self.cut_at_blanks:
+            return text if text is None else self.part(text)
+        first, *words = text.split(" ")
+        total = self.part(first)
+        for word in words:
+            count = self.known.get(word)
+            total += self.known.keep(word, self.part(" " + word)) if count is None else count
+        return total
+
+
+def piece_counts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id`` and ``tokens`` of every row by the vocabulary ``pieces`` (piece, score), whole texts.
+
+    Texts are matched as they are. A null text has null tokens, an empty one 0. Of a piece that repeats, the highest
+    score counts; null and empty pieces don't. Every task holds the vocabulary. Other columns are not read.
+    """
+    vocabulary = [tuple(r) for r in pieces.where("piece IS NOT NULL AND score IS NOT NULL").select("piece", "score").collect()]
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = PieceCounter(vocabulary).text
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([count(t.as_py()) for t in batch.column(1)], pa.int64())], ["doc_id", "tokens"])
+
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(task, "doc_id long, tokens long")
