@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cabgrid.plans import fhv_queries, layout, models, raw_files, service_queries, sql_text, trip_queries
+from cabgrid.plans import fhv_queries, layout, models, raw_files, service_queries, sql_text, trip_queries, zone_flows
 from tests.conftest import duck_over
 from tests.frames import assert_same
 
@@ -64,6 +64,7 @@ CASES = [
     (sql_text.zone_join_implicit, sql_text.ZONE_JOIN_IMPLICIT_SQL, False),
     (sql_text.orphan_pickups_not_in, sql_text.ORPHAN_PICKUPS_NOT_IN_SQL, False),
     (sql_text.trips_by_pickup_day, sql_text.TRIPS_BY_PICKUP_DAY_SQL, True),
+    (zone_flows.zone_idle_times, zone_flows.ZONE_IDLE_TIMES_SQL, False),
     (trip_queries.trips_per_zone_hour, trip_queries.TRIPS_PER_ZONE_HOUR_SQL, False),
 ]
 
