@@ -204,6 +204,7 @@ def find_benchmark_items(
     their order, of the best window. Where the benchmark has an answer column, an item's answer must be there
     too, to ``least_answer``; without an answer ``common`` decides. Null and empty texts contain nothing;
     items without words are found nowhere. Repeated rows give repeated results. Other columns are not read.
+    Empty documents or an empty benchmark give an empty result.
 
     Every task holds the items it looks for, so a benchmark is searched for in parts of about ``part_bytes``
     bytes, each in two passes over ``docs``.

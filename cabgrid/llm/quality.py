@@ -147,7 +147,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 3000, most_pas
 def score_quality(docs: DataFrame, model: AttentionModel, threshold: float = 0.3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (probability of label 1) and ``predicted`` of every row, whole texts.
 
-    Null and empty texts are one empty passage. Repeated rows are all scored. Other columns are not read.
+    Null and empty texts are one empty passage. Repeated rows are all scored. Rows without id
+    are scored, and ``held_out`` is null for them. An empty table gives an empty result. Other columns are not read.
     """
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,10 @@ def counter(model_file: str) -> UnigramCounter:
 
 
 def token_counts(docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row, whole texts; null and empty texts have 0. Other columns are not read."""
+    """``doc_id`` and ``n_tokens`` of every row, whole texts; null and empty texts have 0.
+
+    An empty table gives an empty result. Other columns are not read.
+    """
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
