@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from typing import TypeVar
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-Value = TypeVar("Value")
+class Lookup(dict):
+    """Results of ``find`` by text, kept from task to task: at most ``most`` of them, and none for long texts.
 
+    So what is held stays within some 300 bytes for each. When it is full, it starts anew.
+    """
 
-class Bounded(dict):
-    """Results by text that a worker keeps from task to task; starts anew when they take about ``most_bytes``."""
+    def __init__(self, find: Callable[[str], object], most: int, longest: int = 40) -> None:
+        self.find, self.most, self.longest = find, most, longest
 
-    def __init__(self, most_bytes: int) -> None:
-        self.most_bytes, self.held = most_bytes, 0
-
-    def keep(self, key: str, value: Value) -> Value:
-        self.held += sys.getsizeof(key) + sys.getsizeof(value) + 100
-        if self.held > self.most_bytes:
-            self.clear()
-            self.held = 0
-        self[key] = value
+    def __missing__(self, key: str) -> object:
+        value = self.find(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.most:
+                self.clear()
+            self[key] = value
         return value
 
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from cabgrid.llm.batches import Bounded, by_size
+from cabgrid.llm.batches import Lookup, by_size
 
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACES = regex.compile(r"\s ")
@@ -31,27 +31,16 @@ def _byte_letters() -> dict[int, int]:
     return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(other)}
 
 
-class _Known(Bounded):
-    """Looks a missing key up with ``find``."""
-
-    def __init__(self, find, most_bytes: int) -> None:
-        super().__init__(most_bytes)
-        self.find = find
-
-    def __missing__(self, key: str) -> bytes:
-        return self.keep(key, self.find(key))
-
-
 class WordEncoder:
     """Ids as little-endian unsigned 32-bit integers, equal to ``encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, path: str, most: int = 24 << 20) -> None:
+    def __init__(self, path: str, most: int = 250_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters, self.merge = _byte_letters(), self.tokenizer.model.tokenize
-        self.pieces = _Known(self._piece, most)
-        self.words = _Known(self._word, most)
+        self.pieces = Lookup(self._piece, most)
+        self.words = Lookup(self._word, most)
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:

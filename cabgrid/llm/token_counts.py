@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cabgrid.llm.batches import Bounded
+from cabgrid.llm.batches import Lookup
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -36,14 +36,14 @@ class UnigramCounter:
     with none gets one. A character that no piece covers scores ``UNKNOWN_PENALTY`` below the lowest piece and gives a token per UTF-8 byte.
     """
 
-    def __init__(self, pieces: list[tuple[str, float]], most: int = 24 << 20) -> None:
+    def __init__(self, pieces: list[tuple[str, float]], most: int = 250_000) -> None:
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             if piece:
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
-        self.known = Bounded(most)
+        self.known = Lookup(lambda word: self.word(SPACE + word), most)
 
     def word(self, word: str) -> int:
         """Tokens of one word, its leading ``SPACE`` included."""
@@ -71,14 +71,8 @@ class UnigramCounter:
         """Tokens of a whole text; null and empty texts have none."""
         if not text:
             return 0
-        total, known = 0, self.known
         words = text.replace(SPACE, " ").split(" ")
-        for word in words if words[0] else words[1:]:
-            count = known.get(word)
-            if count is None:
-                count = known.keep(word, self.word(SPACE + word))
-            total += count
-        return total
+        return sum(map(self.known.__getitem__, words if words[0] else words[1:]))
 
 
 @cache
@@ -111,7 +105,7 @@ class PieceCounter:
 
     SHIFT = 1 << 40
 
-    def __init__(self, pieces: list[tuple[str, int]], unknown: int = -20_000, most: int = 24 << 20) -> None:
+    def __init__(self, pieces: list[tuple[str, int]], unknown: int = -20_000, most: int = 250_000) -> None:
         self.automaton = ahocorasick.Automaton()
         scores: dict[str, int] = {}
         for piece, score in pieces:
@@ -123,7 +117,8 @@ class PieceCounter:
             self.automaton.make_automaton()
         self.single = {p for p in scores if len(p) == 1}
         self.cut_at_blanks = not any(" " in p[1:] for p in scores)
-        self.unknown, self.known = unknown * self.SHIFT - 1, Bounded(most)
+        self.unknown = unknown * self.SHIFT - 1
+        self.known = Lookup(lambda word: self.part(" " + word), most)
 
     def part(self, text: str) -> int:
         """Tokens of a text, or of a part of it that no piece reaches out of."""
@@ -143,11 +138,7 @@ class PieceCounter:
         if text is None or not self.cut_at_blanks:
             return text if text is None else self.part(text)
         first, *words = text.split(" ")
-        total = self.part(first)
-        for word in words:
-            count = self.known.get(word)
-            total += self.known.keep(word, self.part(" " + word)) if count is None else count
-        return total
+        return self.part(first) + sum(map(self.known.__getitem__, words))
 
 
 def piece_counts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
