@@ -12,16 +12,20 @@ import pyarrow.compute as pc
 class Lookup(dict):
     """Results of ``find`` by text, kept from task to task: at most ``most`` of them, and none for long texts.
 
-    So what is held stays within some 300 bytes for each. When it is full, it starts anew.
+    So what is held stays within some 300 bytes for each. When half of them are new, the others are forgotten
+    but for those asked for since, so frequent texts stay.
     """
 
     def __init__(self, find: Callable[[str], object], most: int, longest: int = 40) -> None:
-        self.find, self.most, self.longest = find, most, longest
+        self.find, self.half, self.longest, self.older = find, most // 2, longest, {}
 
     def __missing__(self, key: str) -> object:
-        value = self.find(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.find(key)
         if len(key) <= self.longest:
-            if len(self) >= self.most:
+            if len(self) >= self.half:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value

@@ -39,28 +39,36 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.letters, self.merge = _byte_letters(), self.tokenizer.model.tokenize
+        self.blank = chr(self.letters[ord(" ")])
         self.pieces = Lookup(self._piece, most)
         self.words = Lookup(self._word, most)
+        self.packers = [struct.Struct(f"<{n}I").pack for n in range(65)]
 
-    @staticmethod
-    def _pack(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _merged(self, letters: str) -> bytes:
+        """Ids of a piece that is written in the vocabulary's letters."""
+        ids = [t.id for t in self.merge(letters)]
+        return self.packers[len(ids)](*ids) if len(ids) < 65 else struct.pack(f"<{len(ids)}I", *ids)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
-        return self._pack([t.id for t in self.merge(piece.encode().decode("latin-1").translate(self.letters))])
+        return self._merged(piece.encode().decode("latin-1").translate(self.letters))
 
     def _word(self, word: str) -> bytes:
         """Ids of the word after a space. Letters of other scripts are left to the library to class."""
-        if not word.isascii() and max(word) > "ɏ":
+        if word.isascii():
+            if word.isalpha():
+                return self._merged(self.blank + word)
+        elif max(word) > "ɏ":
             return self._whole(" " + word)
-        if word.isalpha():
+        elif word.isalpha():
             return self._piece(" " + word)
         if word[:-1].isalpha() and not word[-1].isalnum():
             return self.words[word[:-1]] + self.pieces[word[-1]]
-        return b"".join(map(self.pieces.__getitem__, PIECES.findall(" " + word)))
+        first, *others = PIECES.findall(" " + word)
+        start = self.words[first[1:]] if first[1:].isalpha() else self.pieces[first]
+        return start + b"".join(map(self.pieces.__getitem__, others))
 
     def encode(self, text: str) -> bytes:
         """Ids of one text."""
@@ -93,7 +101,7 @@ class WordEncoder:
         lists = pc.split_pattern(column, " ")
         found = lists.flatten().dictionary_encode()
         word = found.indices.to_numpy()
-        ids = list(map(self.words.__getitem__, found.dictionary.to_pylist()))
+        ids = list(map(self.words.__getitem__, found.dictionary.to_numpy(zero_copy_only=False).tolist()))
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         pool, starts = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
         first = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
