@@ -3,6 +3,7 @@ over monthly files, partition statistics and a scan-cost comparison between layo
 
 from __future__ import annotations
 
+import datetime
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabgrid.functions.columns import calendar_date
 from cabgrid.session import lake_path, table_name
+from cabgrid.sinks.curve import files_to_read, save_along_curve
 from cabgrid.sinks.files import write_partitioned
 from cabgrid.sinks.tables import register_external, save_managed, save_partitioned
 from cabgrid.sources import tables
@@ -268,3 +270,17 @@ def scan_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "bytes_scanned bigint, result_rows bigint, seconds double"
     )
     return spark.createDataFrame(rows, schema)
+
+
+def zone_time_files(spark: SparkSession, data_dir: str, zone: int = 132, start: str = "2019-06-01", end: str = "2019-07-01") -> DataFrame:
+    """Files that a filter on a pickup zone and one on a span of time read, where trips lie by day and where by zone and time.
+
+    Day folders serve the span alone; files along a curve through zone and time serve both filters.
+    """
+    yellow = tables.yellow(spark, data_dir)
+    curved = save_along_curve(spark, yellow, table_name(data_dir, "yellow_by_zone_and_time"), ["PULocationID", "tpep_pickup_datetime"])
+    span = datetime.datetime.fromisoformat(start), datetime.datetime.fromisoformat(end) - datetime.timedelta(microseconds=1)
+    ranges = {"zone": ("PULocationID", zone, zone), "time": ("tpep_pickup_datetime", *span)}
+    layouts = {"day": spark.table(build_partitioned(spark, data_dir)), "zone_and_time": curved}
+    first, second = (files_to_read(table, ranges).select(F.lit(name).alias("layout"), "*") for name, table in layouts.items())
+    return first.unionByName(second)
