@@ -6,13 +6,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.llm import decontaminate, mixing, quality, simhash, token_files
+from cabgrid.llm.batches import small_batches, small_table
 from cabgrid.llm.files import new_folder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """``stage``, whose Python tasks get a few MB of texts at a time. It reads the texts before it returns."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        with small_batches(spark):
+            return stage(spark, docs, data_dir)
+
+    return run_stage
+
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
     """``docs`` with a number for every row, since ids may be null or repeat, and the number's column name.
@@ -30,7 +47,7 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
         folder = new_folder(spark, "rows")
         docs.write.parquet(folder)
         return _numbered(spark.read.parquet(folder))
-    numbers = F.broadcast(spark.createDataFrame([(f, i << 40) for i, f in enumerate(files)], f"{file} string, {first} long"))
+    numbers = F.broadcast(small_table(spark, [(f, i << 40) for i, f in enumerate(files)], f"{file} string, {first} long"))
     return placed.join(numbers, file).withColumn(number, F.col(number) + F.col(first)).select(*docs.columns, number), number
 
 
@@ -41,6 +58,7 @@ def _without(rows: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
     return rows.join(rows.sparkSession.read.parquet(folder), number, "left_anti").drop(number)
 
 
+@_in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
@@ -48,6 +66,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return _without(rows, number, quality.score_quality(rows, model, id_col=number).where("predicted = 0").select("doc_id"))
 
 
+@_in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id, or without id if none has one."""
     rows, number = _numbered(docs)
@@ -57,6 +76,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return _without(rows, number, rows.select(number).join(kept, number, "left_anti"))
 
 
+@_in_small_batches
 def keep_unseen(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
     rows, number = _numbered(docs)
@@ -69,6 +89,7 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+@_in_small_batches
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids in binary shards; returns start, length and checksum of every document in them."""
     return token_files.tokenized(docs)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
+from cabgrid.llm.batches import BATCH_BYTES, small_table
 from tests.llm.test_operators import prose
 
 DOCS = "doc_id long, text string"
@@ -34,3 +37,27 @@ def test_rejected_quality_goes_by_row(spark, scratch):
     odd = [(None, good[0]), (None, bad[1]), (1000, good[2]), (1000, bad[3])]
     got = left(corpus_pipeline.keep_good(spark, spark.createDataFrame(docs + odd, DOCS), scratch))
     assert [r for r in got if r[0] in (None, 1000)] == sorted([odd[0], odd[2]], key=str)
+
+
+def test_tasks_get_a_few_megabytes_of_texts_at_once(spark, scratch, monkeypatch):
+    """Here every row of a larger batch counts as found, so it would be dropped."""
+
+    def large(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0) if batch.nbytes > 6 << 20 else pa.array([], pa.int64())], ["doc_id"])
+
+    monkeypatch.setattr(corpus_pipeline.decontaminate, "find_benchmark_items", lambda rows, items, id_col: rows.select(id_col, "text").mapInArrow(large, "doc_id long"))
+    spark.createDataFrame([(1, "a")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs, before = spark.range(12).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text").coalesce(1), spark.conf.get(BATCH_BYTES)
+    assert corpus_pipeline.keep_unseen(spark, docs, scratch).count() == 12
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
+def test_small_tables_need_no_python_worker(spark):
+    rows = [(None, 1, 2.0), ("é", None, 0.5)]
+    table = small_table(spark, rows, "of string, number long, share double")
+    assert [tuple(r) for r in table.collect()] == rows
+    assert table.dtypes == [("of", "string"), ("number", "bigint"), ("share", "double")]
+    assert "Python" not in table._jdf.queryExecution().toRdd().toDebugString()
+    assert [tuple(r) for r in small_table(spark, [(None, 1)], "of string, number int").collect()] == [(None, 1)]
+    assert small_table(spark, [], "of string").columns == ["of"]
